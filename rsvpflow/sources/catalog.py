@@ -15,3 +15,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """Path for a file stream over one table.
+
+    A file stream needs a directory or a glob; the brace glob matches the
+    table whether it is a single Parquet file or a folder of files.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
