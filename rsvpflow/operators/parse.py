@@ -40,18 +40,23 @@ def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
 
     ``text`` may be binary (log values) or a string (feed lines).  Bytes that
     are not valid UTF-8 are corrupt rather than silently repaired.
+
+    The document is decoded inside a generator (one output row per input
+    row).  Filters on the decoded fields then stay above it: pushed into a
+    plain projection, each field test would decode the JSON again.  Filters on
+    the other columns still reach the scan.
     """
     raw = F.col(text) if isinstance(text, str) else text
     as_string = raw.cast("string")
-    parsed = (df
-              .withColumn("_text", as_string)
-              .withColumn("_parsed", F.when(F.is_valid_utf8(F.col("_text")),
-                                            F.from_json(F.col("_text"), RSVP_PARSE_SCHEMA, _JSON_OPTIONS))))
+    parsed = F.when(F.is_valid_utf8(as_string),
+                    F.from_json(as_string, RSVP_PARSE_SCHEMA, _JSON_OPTIONS))
+    keep = [c for c in df.columns if not (isinstance(text, str) and c == text)]
+    decoded = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
     corrupt = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-    return (parsed
+    return (decoded
             .withColumn("corrupt", corrupt)
             .withColumn(DOC, F.when(~F.col("corrupt"), F.col("_parsed").dropFields(CORRUPT_FIELD)))
-            .drop("_text", "_parsed"))
+            .drop("_parsed"))
 
 
 def field(path: str) -> Column:
