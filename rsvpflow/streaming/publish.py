@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.log import to_log_records
+from rsvpflow.streaming.sinks import write_batch
 
 WHITESPACE = " \t\r\n"
 
@@ -29,14 +30,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def publish(classified: DataFrame, sink: str, *, fmt: str = "parquet",
-            options: dict[str, str] | None = None) -> None:
-    """Append the published lines to the log: a Kafka topic or a landed log folder."""
+            options: dict[str, str] | None = None, batch_id: int | None = None) -> None:
+    """Append the published lines to the log: a Kafka topic or a landed log folder.
+
+    With a ``batch_id`` a file sink replaces that batch's folder, so a replayed
+    micro-batch is not published twice.
+    """
     records = to_log_records(classified.where(F.col("published")), "value")
-    writer = records.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
-        writer.option("topic", sink).save()
+        records.write.format(fmt).options(**(options or {})).option("topic", sink).save()
+    elif batch_id is not None:
+        write_batch(records, sink, batch_id)
     else:
-        writer.mode("append").save(sink)
+        records.write.format(fmt).options(**(options or {})).mode("append").save(sink)
 
 
 def feed_to_log(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
@@ -45,3 +51,30 @@ def feed_to_log(spark: SparkSession, folder: str, sink: str | None = None) -> Da
     out = sink or new_run_folder(spark, "feed-log")
     publish(classified, out)
     return classified
+
+
+def start_feed_publisher(feed_stream: DataFrame, sink: str, checkpoint: str, *,
+                         fmt: str = "parquet", options: dict[str, str] | None = None,
+                         quarantine: str | None = None, processing_time: str | None = None):
+    """Publish newly landed feed lines continuously (``availableNow`` by default).
+
+    ``feed_stream`` has ``file_name`` and ``line`` (see
+    :func:`rsvpflow.sources.feed.read_feed_stream`).  Lines that are not one
+    JSON object go to ``quarantine`` when given.
+    """
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("line_no", F.lit(None).cast("bigint"))
+        classified = classify_lines(lines).persist()
+        try:
+            publish(classified, sink, fmt=fmt, options=options, batch_id=batch_id)
+            if quarantine:
+                write_batch(classified.where(~F.col("published")).select("file_name", "line_no"),
+                            quarantine, batch_id)
+        finally:
+            classified.unpersist()
+
+    writer = (feed_stream.writeStream.foreachBatch(publish_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else \
+        writer.trigger(availableNow=True)
+    return writer.start()
