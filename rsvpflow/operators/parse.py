@@ -35,6 +35,23 @@ ARCHIVED_REASONS = ("missing_group_id", "missing_group_city")
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
+def spread_for_decoding(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a batch over all cores before JSON decoding when its scan is too coarse.
+
+    Decoding is the costly step of every log job.  A large landed log arrives
+    in many splits and is left alone; a scan of fewer partitions than the
+    session has cores (one unsplittable file, say) is hash-partitioned on
+    ``keys`` first, which keeps the result deterministic on a retry.
+    Streams keep their source partitioning.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
     """Add ``corrupt`` (boolean) and ``doc`` (the typed document, null when corrupt).
 

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.text import optional_state, split_topics
 from rsvpflow.functions.time import epoch_ms_to_timestamp
 from rsvpflow.operators.flatten import archive_rows, serving_rows
-from rsvpflow.operators.parse import classify, document_columns, parse_documents
+from rsvpflow.operators.parse import (classify, document_columns, parse_documents,
+                                      spread_for_decoding)
 from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.log import read_log
 
 
 def parsed_log(log: DataFrame) -> DataFrame:
     """Log records with ``corrupt`` and the typed ``doc`` added."""
-    return parse_documents(log.select("partition", "offset", "timestamp", "value"), "value")
+    records = log.select("partition", "offset", "timestamp", "value")
+    return parse_documents(spread_for_decoding(records, ["partition", "offset"]), "value")
 
 
 def typed_rsvps(log: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def parse_rsvps(spark: SparkSession, folder: str) -> DataFrame:
 def feed_documents(lines: DataFrame) -> DataFrame:
     """Typed RSVPs of landed feed lines; blank keep-alive lines are skipped."""
     kept = lines.where(F.length(F.btrim(F.col("line"), F.lit(" \t\r\n"))) > 0)
-    return parse_documents(kept, "line")
+    return parse_documents(spread_for_decoding(kept, ["file_name", "line_no"]), "line")
 
 
 def feed_rsvps(spark: SparkSession, folder: str) -> DataFrame:

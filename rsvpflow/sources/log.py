@@ -25,7 +25,7 @@ def read_log(spark: SparkSession, folder: str, name: str = "rsvp_log") -> DataFr
 
 def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                     starting: str = "earliest", max_files_per_trigger: int | None = None,
-                    options: dict[str, str] | None = None) -> DataFrame:
+                    options: dict[str, str] | None = None, spread: int | None = None) -> DataFrame:
     """The log as a stream.
 
     ``fmt="kafka"`` subscribes to topic ``source`` (bootstrap servers and other
@@ -33,6 +33,10 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     ``latest``).  Any other format reads landed files below the path
     ``source`` with the log's columns; where a file stream cannot start at the
     latest position, use :func:`from_position` on the records instead.
+
+    ``spread`` hash-partitions every micro-batch on its log position into that
+    many partitions before decoding, for sources whose splits are too few to
+    use the cluster (see :func:`landed_log_spread`).
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -40,13 +44,21 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                   .option("startingOffsets", starting))
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
-        return reader.load().select(*LOG_COLUMNS)
-    reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(source)
+        stream = reader.load().select(*LOG_COLUMNS)
+    else:
+        reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        stream = reader.load(source)
+    return stream.repartition(spread, "partition", "offset") if spread else stream
+
+
+def landed_log_spread(spark: SparkSession, folder: str, name: str = "rsvp_log") -> int | None:
+    """Cores to spread a stream over the landed log, or None when its splits suffice."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if read_table(spark, folder, name).rdd.getNumPartitions() < cores else None
 
 
 def to_log_records(documents: DataFrame, value: Column | str = "value") -> DataFrame:

@@ -17,7 +17,7 @@ from rsvpflow.operators.parse import archivable, field
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import table_stream_path
-from rsvpflow.sources.log import read_log_stream
+from rsvpflow.sources.log import landed_log_spread, read_log_stream
 from rsvpflow.streaming.sinks import read_folder, run_to_end, write_batch
 
 COUNTS_SCHEMA = "country string, hour timestamp, n bigint"
@@ -51,6 +51,7 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
 def country_hour_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's whole log and return the final per-hour counts."""
     run = work or new_run_folder(spark, "country-hour-counts")
-    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"))
+    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"),
+                             spread=landed_log_spread(spark, folder))
     run_to_end(start_hourly_stream(source, f"{run}/counts", f"{run}/_checkpoint"))
     return read_hourly(spark, f"{run}/counts")

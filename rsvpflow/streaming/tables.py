@@ -1,26 +1,30 @@
 """Maintaining the four serving tables from the log, incrementally.
 
 Each table is its prior state (never changed) plus the rows the log adds.
-Every micro-batch:
-
-1. keeps the tabled records (the others go to a reject folder with a reason);
-2. finds each key's first record within the batch (two-phase ``min_by``);
-3. drops keys the prior table already has (anti join);
-4. drops candidates that are not earlier than what an earlier batch stored
-   for the same key, reading only the stored keys and order columns;
-5. writes the rest into a folder of its own, replacing it on a replay.
-
-The table is read back as prior rows plus, per key, the earliest stored row.
-So the first record under ``(timestamp, rsvp_id, partition, offset)`` wins
-whatever order the records arrive in; a replayed or re-run batch changes
-nothing, and a restart resumes from the checkpoint.
+First-write-wins is kept by Structured Streaming state: one streaming
+aggregation, keyed by (table, key), holds for every key the least record seen
+so far under ``(timestamp, rsvp_id, partition, offset)`` and its payload.  In
+update mode each micro-batch emits only the keys whose first record changed
+(a new key, or an earlier record arriving late), so the cost of a batch
+depends on the batch, not on the size of the tables.  The state never expires,
+as a stored row never does.
+
+Each micro-batch then drops keys the prior table already has (the prior keys
+are cached once per run) and writes the rest into a folder named after the
+batch, replacing it on a replay.  The table is read back as the prior rows
+plus, per key, the earliest stored row, so the result does not depend on
+arrival order, and a replayed or re-run batch changes nothing.
+
+For large state use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,19 +38,26 @@ from rsvpflow.plans.serving import (CITY_KEY, EVENT_FIELDS, EVENT_KEY, EVENT_OF_
 from rsvpflow.schemas import CITIES_SCHEMA, EVENTS_BY_GROUP_SCHEMA, EVENTS_SCHEMA, GROUPS_SCHEMA
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table, table_stream_path
-from rsvpflow.sources.log import read_log_stream
+from rsvpflow.sources.log import landed_log_spread, read_log_stream
 from rsvpflow.streaming.sinks import read_folder, run_to_end, write_batch
 
 ORDER_SCHEMA = "ingest_ts timestamp, rsvp_id bigint, partition int, offset bigint"
+STORED_SCHEMA = ("table string, event_id string, event_name string, event_time bigint, "
+                 "group_id bigint, group_name string, country string, city string, "
+                 "group_topics array<string>, " + ORDER_SCHEMA)
+PAYLOAD = ["event_id", "event_name", "event_time", "group_id", "group_name", "country", "city",
+           "group_topics"]
+# Columns that take part in some table's key, with their types.
+KEY_COLUMNS = {"event_id": "string", "group_id": "bigint", "city": "string", "country": "string"}
 
-# name: (key, payload, column order of the served table, schema)
+CITIES = "cities_by_country"
+# name: (key columns, columns of the served table, schema of the served table)
 TABLES = {
-    "events_by_id": (EVENT_KEY, EVENT_FIELDS, EVENTS_COLUMNS, EVENTS_SCHEMA),
-    "groups_by_city": (GROUP_KEY, ["group_name"], GROUPS_COLUMNS, GROUPS_SCHEMA),
-    "events_by_group": (EVENT_OF_GROUP_KEY, EVENT_FIELDS, EVENTS_BY_GROUP_COLUMNS,
-                        EVENTS_BY_GROUP_SCHEMA),
+    CITIES: (CITY_KEY, CITY_KEY, CITIES_SCHEMA),
+    "events_by_id": (EVENT_KEY, EVENTS_COLUMNS, EVENTS_SCHEMA),
+    "groups_by_city": (GROUP_KEY, GROUPS_COLUMNS, GROUPS_SCHEMA),
+    "events_by_group": (EVENT_OF_GROUP_KEY, EVENTS_BY_GROUP_COLUMNS, EVENTS_BY_GROUP_SCHEMA),
 }
-CITIES = "cities_by_country"
 PRIOR_NAMES = {"events_by_id": "prior_events", "groups_by_city": "prior_groups",
                CITIES: "prior_cities"}
 
@@ -58,81 +69,143 @@ class ServingTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.priors = priors
+        self._prior_keys: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    @property
+    def changes_path(self) -> str:
+        """Folder of stored first records, partitioned by table and batch."""
+        return f"{self.root}/first_records"
 
     def prior(self, name: str, columns: Sequence[str]) -> DataFrame | None:
         prior = self.priors.get(name)
         return None if prior is None else prior.select(*columns)
 
+    def prior_keys(self, name: str) -> DataFrame | None:
+        """Distinct keys of a prior table, cached for the life of the stream."""
+        if name not in self._prior_keys:
+            keys = self.prior(name, TABLES[name][0])
+            self._prior_keys[name] = None if keys is None else \
+                keys.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._prior_keys[name]
+
+    def release(self) -> None:
+        for keys in self._prior_keys.values():
+            if keys is not None:
+                keys.unpersist()
+        self._prior_keys.clear()
+
     def stored(self, name: str) -> DataFrame:
-        """Rows the log added so far, every batch, with their order columns."""
-        if name == CITIES:
-            return read_folder(self.spark, self.path(name), CITIES_SCHEMA)
-        schema = TABLES[name][3]
-        return read_folder(self.spark, self.path(name), f"{schema}, {ORDER_SCHEMA}")
+        """Rows the log added so far to one table, every batch, with their order columns."""
+        columns = TABLES[name][1]
+        stored = read_folder(self.spark, self.changes_path, STORED_SCHEMA)
+        return stored.where(F.col("table") == F.lit(name)).select(*columns, *FIRST_ORDER)
 
     def table(self, name: str) -> DataFrame:
         """The served table: prior rows plus the earliest stored row per new key."""
-        if name == CITIES:
-            added = self.stored(name).select(*CITY_KEY).distinct()
-            prior = self.prior(name, CITY_KEY)
-            return added if prior is None else prior.distinct().unionByName(
-                added.join(prior, CITY_KEY, "left_anti"))
-        key, payload, columns, _ = TABLES[name]
+        key, columns, _ = TABLES[name]
+        payload = [c for c in columns if c not in key]
         added = first_per_key(self.stored(name), key, FIRST_ORDER, payload).select(*columns)
         prior = self.prior(name, columns)
-        return added if prior is None else prior.unionByName(added)
-
-
-def _add_batch(tables: ServingTables, rows: DataFrame, batch_id: int) -> None:
-    cities = rows.select(*CITY_KEY).distinct()
-    prior = tables.prior(CITIES, CITY_KEY)
-    if prior is not None:
-        cities = cities.join(prior, CITY_KEY, "left_anti")
-    cities = cities.join(tables.stored(CITIES).select(*CITY_KEY), CITY_KEY, "left_anti")
-    write_batch(cities, tables.path(CITIES), batch_id)
-
-    for name, (key, payload, columns, _) in TABLES.items():
-        candidates = first_per_key(rows, key, FIRST_ORDER, payload)
-        prior = tables.prior(name, key)
-        if prior is not None:
-            candidates = candidates.join(prior, key, "left_anti")
-        order = F.struct(*[F.col(c) for c in FIRST_ORDER])
-        held = tables.stored(name).groupBy(*key).agg(F.min(order).alias("_held"))
-        better = (candidates.join(held, list(key), "left")
-                  .where(F.col("_held").isNull() | (order < F.col("_held")))
-                  .select(*columns, *FIRST_ORDER))
-        write_batch(better, tables.path(name), batch_id)
-
-
-def tables_batch(batch: DataFrame, batch_id: int, tables: ServingTables,
-                 rejects_path: str) -> None:
-    """Apply one micro-batch to the four tables and record its rejects."""
-    parsed = classify(parsed_log(batch)).persist()
+        if prior is None:
+            return added
+        if name == CITIES:
+            prior = prior.distinct()
+        return prior.unionByName(added.join(prior.select(*key), list(key), "left_anti"))
+
+
+def _key(name: str) -> Column:
+    """The key of one table as a struct of all key columns, unused ones null."""
+    key = TABLES[name][0]
+    return F.struct(*[(F.col(c) if c in key else F.lit(None).cast(t)).alias(c)
+                      for c, t in KEY_COLUMNS.items()])
+
+
+def first_records(log: DataFrame) -> DataFrame:
+    """Per (table, key): the least tabled record so far and its payload.
+
+    Every record is keyed once per table; the keys share one struct type so a
+    single aggregation serves the four tables.  Works on a batch or a stream;
+    on a stream it is a stateful aggregation holding one candidate per key.
+    """
+    rows = serving_rows(parsed_log(log))
+    keyed = F.array(*[F.struct(F.lit(name).alias("table"), _key(name).alias("key"))
+                      for name in TABLES])
+    order = F.struct(*[F.col(c) for c in FIRST_ORDER])
+    return (rows.select(F.inline(keyed), order.alias("o"), F.struct(*PAYLOAD).alias("p"))
+            .groupBy("table", "key")
+            .agg(F.min_by("p", "o").alias("p"), F.min("o").alias("o")))
+
+
+def changes_batch(changes: DataFrame, batch_id: int, tables: ServingTables) -> None:
+    """Store one micro-batch of changed first records of all tables in one write.
+
+    The batch is cached first: each table reads it, and the stateful plan
+    behind it must run once per batch.
+    """
+    changes = changes.persist()
+    parts = []
+    for name, (key, _, _) in TABLES.items():
+        rows = (changes.where(F.col("table") == F.lit(name))
+                .select("table", *[F.col(f"p.{c}").alias(c) for c in PAYLOAD],
+                        *[F.col(f"o.{c}").alias(c) for c in FIRST_ORDER]))
+        prior_keys = tables.prior_keys(name)
+        if prior_keys is not None:
+            rows = rows.join(prior_keys, list(key), "left_anti")
+        parts.append(rows)
+    stored = parts[0]
+    for part in parts[1:]:
+        stored = stored.unionByName(part)
     try:
-        write_batch(parsed.where(~F.col("tabled"))
-                    .select("partition", "offset", "timestamp", "reason"),
-                    rejects_path, batch_id)
-        rows = serving_rows(parsed).persist()
-        try:
-            _add_batch(tables, rows, batch_id)
-        finally:
-            rows.unpersist()
+        write_batch(stored, tables.changes_path, batch_id, ["table"])
     finally:
-        parsed.unpersist()
+        changes.unpersist()
+
+
+def rejects_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    rejects = (classify(parsed_log(batch)).where(~F.col("tabled"))
+               .select("partition", "offset", "timestamp", "reason"))
+    write_batch(rejects, path, batch_id)
+
+
+def _trigger(writer, processing_time: str | None):
+    return writer.trigger(processingTime=processing_time) if processing_time else \
+        writer.trigger(availableNow=True)
 
 
 def start_tables_stream(log_stream: DataFrame, tables: ServingTables, rejects_path: str,
                         checkpoint: str, *, processing_time: str | None = None) -> StreamingQuery:
-    """Start the log-to-tables stream (``availableNow`` unless ``processing_time``)."""
+    """Start the stateful log-to-tables stream (``availableNow`` unless ``processing_time``)."""
+    writer = (first_records(log_stream).writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: changes_batch(df, bid, tables))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, processing_time).start()
+
+
+def start_rejects_stream(log_stream: DataFrame, rejects_path: str, checkpoint: str, *,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream recording records the tables refuse, with their reason."""
     writer = (log_stream.writeStream
-              .foreachBatch(lambda df, bid: tables_batch(df, bid, tables, rejects_path))
+              .foreachBatch(lambda df, bid: rejects_batch(df, bid, rejects_path))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else \
-        writer.trigger(availableNow=True)
-    return writer.start()
+    return _trigger(writer, processing_time).start()
+
+
+def tables_batch(batch: DataFrame, batch_id: int, tables: ServingTables, rejects_path: str) -> None:
+    """Apply one batch of log records directly, without stream state.
+
+    Candidates that are not earlier than what the table already stores for
+    their key are dropped, so re-applying a batch changes nothing.
+    """
+    rejects_batch(batch, batch_id, rejects_path)
+    changes = first_records(batch)
+    for name, (key, _, _) in TABLES.items():
+        held = (tables.stored(name).groupBy(*key)
+                .agg(F.min(F.struct(*[F.col(c) for c in FIRST_ORDER])).alias("_held"))
+                .select(F.lit(name).alias("table"), _key(name).alias("key"), "_held"))
+        changes = (changes.join(held, ["table", "key"], "left")
+                   .where(F.col("_held").isNull() | (F.col("o") < F.col("_held")))
+                   .drop("_held"))
+    changes_batch(changes, batch_id, tables)
 
 
 def prior_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -148,6 +221,11 @@ def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
     """
     run = work or new_run_folder(spark, "log-to-tables")
     tables = ServingTables(spark, f"{run}/tables", prior_tables(spark, folder))
-    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"), starting=starting)
-    run_to_end(start_tables_stream(source, tables, f"{run}/rejects", f"{run}/_checkpoint"))
+    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"), starting=starting,
+                             spread=landed_log_spread(spark, folder))
+    try:
+        run_to_end(start_tables_stream(source, tables, f"{run}/rejects", f"{run}/_checkpoint"))
+        run_to_end(start_rejects_stream(source, f"{run}/rejects", f"{run}/_checkpoint_rejects"))
+    finally:
+        tables.release()
     return tables.table("events_by_id")
