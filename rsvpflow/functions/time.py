@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 
 def epoch_ms(c: Column) -> Column:
@@ -47,3 +48,13 @@ def to_epoch_ms(value: datetime) -> int:
 def hour_label(value: datetime) -> str:
     """Unpadded hour without date, e.g. ``7:00`` or ``13:00``."""
     return f"{value.hour}:00"
+
+
+def utc_hour(ts: Column) -> Column:
+    """``ts`` truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_millis(F.floor(F.unix_millis(ts) / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
+
+
+def utc_date_of_ms(ms: Column) -> Column:
+    """The UTC calendar date of an epoch-millisecond value."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))

@@ -50,8 +50,14 @@ def report_rows(archive: DataFrame) -> DataFrame:
 
 
 def window_rows(archive: DataFrame, as_of: datetime | str, hours: int) -> DataFrame:
-    """Rows inside the report window that carry topics."""
+    """Rows inside the report window that carry topics.
+
+    An archive partitioned by ``ingest_date`` (as the archive stream writes
+    it) is pruned to the days the window touches before any file is read.
+    """
     start, end = report_bounds(as_of, hours)
+    if "ingest_date" in archive.columns:
+        archive = archive.where(F.col("ingest_date").between(F.lit(start.date()), F.lit(end.date())))
     rows = filter_time_window(report_rows(archive), "t", to_epoch_ms(start), to_epoch_ms(end))
     return filter_has_topics(rows, "group_topics")
 

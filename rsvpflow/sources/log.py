@@ -8,6 +8,7 @@ Parquet; streams read either Kafka or landed files with the same columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,32 @@ def to_log_records(documents: DataFrame, value: Column | str = "value") -> DataF
     return documents.select(F.lit(None).cast("binary").alias("key"),
                             v.cast("binary").alias("value"),
                             F.lit(LOG_TOPIC).alias("topic"))
+
+
+def fixed_start_positions(log: DataFrame, path: str) -> DataFrame:
+    """``(partition, start_offset)`` of a consumer that starts at the latest record.
+
+    Taken from the log as it is at first launch (one past each partition's
+    last offset) and stored at ``path``; later launches read the stored
+    positions, so a restart does not move the start.  One row per log
+    partition.
+    """
+    spark = log.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    (log.groupBy("partition").agg((F.max("offset") + 1).alias("start_offset"))
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
+
+
+def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's start offset (all of a new partition).
+
+    Works on a stream (a stream-static join) or a batch.
+    """
+    return (records.join(positions, "partition", "left")
+            .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+            .drop("start_offset"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rsvpflow.functions.time import utc_date_of_ms
 from rsvpflow.operators.flatten import archive_rows
 from rsvpflow.operators.parse import classify
 from rsvpflow.plans.ingest import parsed_log
@@ -33,7 +34,7 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_pa
     parsed = classify(parsed_log(batch)).persist()
     try:
         rows = archive_rows(parsed).withColumn(
-            "ingest_date", F.to_date(F.timestamp_millis(F.col("ingest_ms"))))
+            "ingest_date", utc_date_of_ms(F.col("ingest_ms")))
         write_batch(rows, archive_path, batch_id, ["ingest_date"])
         rejects = parsed.where(~F.col("archivable")).select("partition", "offset", "timestamp", "reason")
         write_batch(rejects, rejects_path, batch_id)
@@ -64,12 +65,18 @@ def export_archive_csv(spark: SparkSession, archive_path: str, csv_path: str) ->
     write_archive_csv(read_archive(spark, archive_path), csv_path)
 
 
-def log_to_archive(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Stream the folder's whole log into an archive and return its rows."""
+def log_to_archive(spark: SparkSession, folder: str, work: str | None = None,
+                   csv_export: bool = True) -> DataFrame:
+    """Stream the folder's whole log into an archive and return its rows.
+
+    The archive is also exported as headerless CSV to ``<work>/archive_csv``.
+    """
     run = work or new_run_folder(spark, "log-to-archive")
     source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"))
     query = start_archive_stream(source, f"{run}/archive", f"{run}/rejects", f"{run}/_checkpoint")
     run_to_end(query)
+    if csv_export:
+        export_archive_csv(spark, f"{run}/archive", f"{run}/archive_csv")
     return read_archive(spark, f"{run}/archive").select(
         "partition", "offset", "event_id", "group_name", "group_country", "group_state",
         "group_topics", "ingest_ms")

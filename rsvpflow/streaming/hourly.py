@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rsvpflow.functions.time import utc_hour
 from rsvpflow.operators.parse import archivable, field
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.session import new_run_folder
@@ -27,7 +28,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
     """``(country, hour, n)`` over archivable records with a non-empty topic list."""
     rows = archivable(parsed_log(log)).where(F.size(field("group.group_topics")) > 0)
     return (rows.groupBy(field("group.group_country").alias("country"),
-                         F.date_trunc("hour", F.col("timestamp")).alias("hour"))
+                         utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -38,7 +38,8 @@ from rsvpflow.plans.serving import (CITY_KEY, EVENT_FIELDS, EVENT_KEY, EVENT_OF_
 from rsvpflow.schemas import CITIES_SCHEMA, EVENTS_BY_GROUP_SCHEMA, EVENTS_SCHEMA, GROUPS_SCHEMA
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table, table_stream_path
-from rsvpflow.sources.log import landed_log_spread, read_log_stream
+from rsvpflow.sources.log import (after_positions, fixed_start_positions, landed_log_spread,
+                                  read_log_stream)
 from rsvpflow.streaming.sinks import read_folder, run_to_end, write_batch
 
 ORDER_SCHEMA = "ingest_ts timestamp, rsvp_id bigint, partition int, offset bigint"
@@ -214,15 +215,20 @@ def prior_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
                   starting: str = "earliest") -> DataFrame:
-    """Maintain the four tables from the folder's whole log; return events by id.
+    """Maintain the four tables from the folder's log; return events by id.
 
-    ``starting`` is the start position when the log is a Kafka topic; the
-    landed log files are always read from their earliest record.
+    ``starting="latest"`` skips the records present at first launch, as a
+    consumer started at the latest offset would; the start positions are
+    stored with the checkpoint so a restart keeps them.
     """
     run = work or new_run_folder(spark, "log-to-tables")
     tables = ServingTables(spark, f"{run}/tables", prior_tables(spark, folder))
-    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"), starting=starting,
+    source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"),
                              spread=landed_log_spread(spark, folder))
+    if starting == "latest":
+        positions = fixed_start_positions(read_table(spark, folder, "rsvp_log"),
+                                          f"{run}/_start_positions")
+        source = after_positions(source, positions)
     try:
         run_to_end(start_tables_stream(source, tables, f"{run}/rejects", f"{run}/_checkpoint"))
         run_to_end(start_rejects_stream(source, f"{run}/rejects", f"{run}/_checkpoint_rejects"))

@@ -127,3 +127,18 @@ def test_running_counts_and_metrics_over_several_batches(spark, scratch_dir):
     assert totals == {"records": 10, "corrupt": 0, "archived": 10, "archive_rejected": 0,
                       "tabled": 10, "table_rejected": 0}
     assert spark.read.parquet(f"{scratch_dir}/metrics").select("batch_id").distinct().count() == 2
+
+
+def test_latest_start_skips_records_present_at_first_launch(spark, scratch_dir):
+    from rsvpflow.sources.log import after_positions, fixed_start_positions
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 5)), 1)
+    positions = fixed_start_positions(spark.read.parquet(log_dir), f"{scratch_dir}/positions")
+    land(log_dir, "b.parquet", [(o, t, d) for o, t, d in records(range(5, 10))], 2)
+    again = fixed_start_positions(spark.read.parquet(log_dir), f"{scratch_dir}/positions")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, positions.collect())) == [(0, 5)]
+    source = after_positions(read_log_stream(spark, log_dir), positions)
+    tables = ServingTables(spark, f"{scratch_dir}/tables", {})
+    run_to_end(start_tables_stream(source, tables, f"{scratch_dir}/rejects", f"{scratch_dir}/ck"))
+    events = sorted(r.event_id for r in tables.table("events_by_id").collect())
+    assert events == ["e4", "e5", "e6", "e7", "e8"]
