@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.sources.log import read_log
 
 # Offsets per block when scanning a partition in order.  A window never holds
 # more than one block, however long a log partition grows.
 OFFSET_BLOCK = 1_000_000
+# Most repeated-message fingerprints (16 bytes each) broadcast to every task.
+REPEAT_BROADCAST_MAX = 2_000_000
 
 
 def positions_of(log: DataFrame) -> DataFrame:
@@ -68,7 +71,10 @@ def repeated_messages_of(log: DataFrame) -> DataFrame:
     keyed = log.select("value", "partition", "offset", "timestamp", *fingerprint)
     repeated_prints = (keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_c"))
                        .where(F.col("_c") >= 2).select("_h", "_len"))
-    candidates = keyed.join(repeated_prints, ["_h", "_len"], "left_semi")
+    # Resent messages are a small share of the log: when their fingerprints
+    # fit the broadcast bound the log is filtered in place, not shuffled.
+    candidates = keyed.join(sized_broadcast(repeated_prints, REPEAT_BROADCAST_MAX),
+                            ["_h", "_len"], "left_semi")
     first = F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset"))
     groups = (candidates.groupBy("value")
               .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))

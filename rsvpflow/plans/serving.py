@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.functions.time import to_utc_datetime
 from rsvpflow.operators.aggregates import first_per_key
+from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.operators.flatten import serving_rows
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.sources.catalog import read_table
@@ -130,7 +131,9 @@ def from_position(log: DataFrame, start: datetime | str) -> DataFrame:
     start_ts = to_utc_datetime(start)
     positions = (log.where(F.col("timestamp") >= F.lit(start_ts))
                  .groupBy("partition").agg(F.min("offset").alias("_start")))
-    return (log.join(positions, "partition")
+    # One row per log partition: shipped to every task when the count allows,
+    # so the log itself is not shuffled for the join.
+    return (log.join(sized_broadcast(positions), "partition")
             .where(F.col("offset") >= F.col("_start")).drop("_start"))
 
 

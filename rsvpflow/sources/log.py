@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.schemas import LOG_SCHEMA
 from rsvpflow.sources.catalog import read_table
 
@@ -94,6 +95,6 @@ def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
 
     Works on a stream (a stream-static join) or a batch.
     """
-    return (records.join(positions, "partition", "left")
+    return (records.join(sized_broadcast(positions), "partition", "left")
             .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
             .drop("start_offset"))
