@@ -12,8 +12,8 @@ import duckdb
 
 def normalise(value):
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # Spark returns naive local times, DuckDB aware ones: compare as UTC.
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", value.isoformat())
     if isinstance(value, float):
         return round(value, 6)
