@@ -23,7 +23,7 @@ def _numbered(files: DataFrame) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of the landed files below ``path``."""
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .withColumn("file_name", F.input_file_name()))
     return _numbered(files)
 
