@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.json import NULL_KEY
+from rsvpflow.functions.json import NULL_KEY, entry_map
 
 
 def count_by_key(df: DataFrame, key: str, *, alias: str = "n",
@@ -89,7 +89,7 @@ def report_envelope(entries: DataFrame, key: str, value_fields: Sequence[str],
     item = F.struct(F.coalesce(F.col(key), F.lit(NULL_KEY)).alias("k"),
                     *[F.col(c) for c in value_fields])
     folded = entries.agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    stats = F.transform(F.col("_items"), lambda x: F.create_map(x["k"], build(x)))
+    stats = F.transform(F.col("_items"), lambda x: entry_map(x["k"], build(x)))
     document = F.to_json(F.struct(F.lit(start_label).alias("time_start"),
                                   F.lit(end_label).alias("time_end"),
                                   stats.alias("statistics")))

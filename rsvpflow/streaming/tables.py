@@ -32,7 +32,7 @@ from rsvpflow.operators.aggregates import first_per_key
 from rsvpflow.operators.flatten import serving_rows
 from rsvpflow.operators.parse import classify
 from rsvpflow.plans.ingest import parsed_log
-from rsvpflow.plans.serving import (CITY_KEY, EVENT_FIELDS, EVENT_KEY, EVENT_OF_GROUP_KEY,
+from rsvpflow.plans.serving import (CITY_KEY, EVENT_KEY, EVENT_OF_GROUP_KEY,
                                     EVENTS_BY_GROUP_COLUMNS, EVENTS_COLUMNS, FIRST_ORDER,
                                     GROUP_KEY, GROUPS_COLUMNS)
 from rsvpflow.schemas import CITIES_SCHEMA, EVENTS_BY_GROUP_SCHEMA, EVENTS_SCHEMA, GROUPS_SCHEMA
@@ -101,6 +101,10 @@ class ServingTables:
         stored = read_folder(self.spark, self.changes_path, STORED_SCHEMA)
         return stored.where(F.col("table") == F.lit(name)).select(*columns, *FIRST_ORDER)
 
+    def snapshot(self, name: str, path: str, files: int | None = None) -> None:
+        """Write the served table ``name`` as a key-ordered snapshot at ``path``."""
+        write_snapshot(self.table(name), TABLES[name][0], path, files)
+
     def table(self, name: str) -> DataFrame:
         """The served table: prior rows plus the earliest stored row per new key."""
         key, columns, _ = TABLES[name]
@@ -121,6 +125,20 @@ def _key(name: str) -> Column:
                       for c, t in KEY_COLUMNS.items()])
 
 
+def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
+                   files: int | None = None) -> None:
+    """Write a served table as a compact snapshot, range-partitioned on its key.
+
+    Each file then covers a key range and is sorted inside, so the Parquet
+    statistics let a lookup by key skip nearly every file and row group.
+    The stored first records accumulate one folder per micro-batch; a
+    periodic snapshot keeps lookups cheap.  ``path`` must be a new folder.
+    """
+    n = files or table.sparkSession.sparkContext.defaultParallelism
+    (table.repartitionByRange(n, *key).sortWithinPartitions(*key)
+     .write.mode("errorifexists").parquet(path))
+
+
 def first_records(log: DataFrame) -> DataFrame:
     """Per (table, key): the least tabled record so far and its payload.
 

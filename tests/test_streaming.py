@@ -142,3 +142,14 @@ def test_latest_start_skips_records_present_at_first_launch(spark, scratch_dir):
     run_to_end(start_tables_stream(source, tables, f"{scratch_dir}/rejects", f"{scratch_dir}/ck"))
     events = sorted(r.event_id for r in tables.table("events_by_id").collect())
     assert events == ["e4", "e5", "e6", "e7", "e8"]
+
+
+def test_snapshot_equals_the_served_table(spark, scratch_dir):
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 10)), 1)
+    tables = ServingTables(spark, f"{scratch_dir}/tables", {})
+    tables_stream(spark, log_dir, tables, scratch_dir)
+    tables.snapshot("events_by_id", f"{scratch_dir}/snapshot", files=3)
+    snap = spark.read.parquet(f"{scratch_dir}/snapshot")
+    assert sorted_rows(snap) == sorted_rows(tables.table("events_by_id"))
+    assert snap.where(F.col("event_id") == "e3").count() == 1
