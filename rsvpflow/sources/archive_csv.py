@@ -36,7 +36,7 @@ READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE",
                 "nullValue": "\u0000", "emptyValue": ""}
 
 
-def write_archive_csv(archive: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_archive_csv(archive: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the six archive columns as headerless CSV under ``path``."""
     cols = [F.col(f.name).cast("string") for f in ARCHIVE_CSV_SCHEMA.fields]
     archive.select(*cols).write.mode(mode).options(**CSV_OPTIONS).csv(path)
