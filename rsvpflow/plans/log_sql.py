@@ -302,3 +302,13 @@ SELECT group_country AS country, count(*) AS n FROM both_sources
 WHERE t > epoch_ms(TIMESTAMP '2026-05-10 23:00:00') AND t < epoch_ms(TIMESTAMP '2026-05-11 05:00:00')
   AND length(group_topics) > 0
 GROUP BY group_country"""
+
+EVENT_ATTENDANCE_SQL = LOG_CLASSIFIED_CTE + """, latest AS (
+    SELECT rsvp_id, event_id, response FROM log_rows
+    WHERE archivable AND rsvp_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY rsvp_id
+                               ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT event_id, count(*) AS rsvps, count(*) FILTER (WHERE response = 'yes') AS yes,
+       count(*) FILTER (WHERE response = 'no') AS no
+FROM latest GROUP BY event_id"""

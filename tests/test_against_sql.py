@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from rsvpflow.plans import (archive_sql, backfill, ingest, log_audit, log_reports, log_sql,
-                            lookups, quality, reports, serving)
+from rsvpflow.plans import (archive_sql, attendance, backfill, ingest, log_audit, log_reports,
+                            log_sql, lookups, quality, reports, serving)
 from rsvpflow.sources import archive_csv
 from rsvpflow.streaming import archive as stream_archive
 from rsvpflow.streaming import hourly as stream_hourly
@@ -71,6 +71,7 @@ CASES = {
                                   archive_sql.US_GROUPS_BY_STATE_HOURLY_SQL),
     "events_per_country_all_history": (log_reports.events_per_country_all_history,
                                        log_sql.EVENTS_PER_COUNTRY_ALL_HISTORY_SQL),
+    "event_attendance": (attendance.event_attendance, log_sql.EVENT_ATTENDANCE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
