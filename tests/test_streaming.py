@@ -1,6 +1,7 @@
 """Streams over several log files equal the batch jobs, across a restart and a replay."""
 
 import json
+from datetime import timezone
 import os
 
 import pyarrow as pa
@@ -117,7 +118,7 @@ def test_running_counts_and_metrics_over_several_batches(spark, scratch_dir):
     land(log_dir, "b.parquet", records(range(5, 10)), 2)
     source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
     run_to_end(hourly.start_hourly_stream(source, f"{scratch_dir}/counts", f"{scratch_dir}/c1"))
-    counts = {(r.country, r.hour.hour): r.n for r in hourly.read_hourly(spark, f"{scratch_dir}/counts").collect()}
+    counts = {(r.country, r.hour.astimezone(timezone.utc).hour): r.n for r in hourly.read_hourly(spark, f"{scratch_dir}/counts").collect()}
     assert counts == {("us", 11): 2, ("us", 14): 1, ("us", 15): 3, ("gb", 15): 1,
                       ("de", 16): 1, ("us", 17): 1}
     source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
@@ -153,3 +154,17 @@ def test_snapshot_equals_the_served_table(spark, scratch_dir):
     snap = spark.read.parquet(f"{scratch_dir}/snapshot")
     assert sorted_rows(snap) == sorted_rows(tables.table("events_by_id"))
     assert snap.where(F.col("event_id") == "e3").count() == 1
+
+
+def test_late_record_counts_in_its_own_hour_in_a_later_batch(spark, scratch_dir):
+    from tests.fixtures import document, ts
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 5)), 1)
+    # Made-up late record: sent after the others, stamped 11:30.
+    late = document(11, "e1", "Hike", 1, "Trail", "us", "OR", "Bend", ["Hiking"])
+    land(log_dir, "b.parquet", [(20, ts("11:30:00"), late)], 2)
+    source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
+    run_to_end(hourly.start_hourly_stream(source, f"{scratch_dir}/counts", f"{scratch_dir}/c1"))
+    counts = {(r.country, r.hour.astimezone(timezone.utc).hour): r.n for r in hourly.read_hourly(spark, f"{scratch_dir}/counts").collect()}
+    assert counts[("us", 11)] == 3
+    assert spark.read.parquet(f"{scratch_dir}/counts").select("batch_id").distinct().count() == 2
