@@ -74,7 +74,8 @@ CASES = {
     "event_attendance": (attendance.event_attendance, log_sql.EVENT_ATTENDANCE_SQL),
 }
 
-FOLDERS = ["sf0.01", "odd"]
+# Data folders compared; RSVPFLOW_SQL_FOLDERS overrides (comma separated).
+FOLDERS = os.environ.get("RSVPFLOW_SQL_FOLDERS", "sf0.01,odd").split(",")
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
