@@ -11,11 +11,14 @@ is *tabled* when it is archivable and also carries ``group.group_id`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rsvpflow.functions.text import topic_names
-from rsvpflow.schemas import CORRUPT_FIELD, RSVP_PARSE_SCHEMA
+from rsvpflow.schemas import CORRUPT_FIELD, RSVP_PARSE_SCHEMA, RSVP_SCHEMA
 
 DOC = "doc"
 
@@ -52,12 +55,49 @@ def spread_for_decoding(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
+def _raw_strings(dtype: T.DataType) -> T.DataType:
+    """The document schema with every string field read as a raw JSON value."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _raw_strings(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_raw_strings(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, T.StringType) else dtype
+
+
+_STRICT_PARSE_SCHEMA = T.StructType(
+    _raw_strings(RSVP_SCHEMA).fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
+
+def _typed_strings(value: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
+    """Typed value of a raw-string document, and tests that flag a non-string."""
+    if isinstance(dtype, T.StructType):
+        parts = [_typed_strings(value[f.name], f.dataType) for f in dtype.fields]
+        typed = F.when(value.isNotNull(),
+                       F.struct(*[p[0].alias(f.name) for p, f in zip(parts, dtype.fields)]))
+        return typed, [bad for p in parts for bad in p[1]]
+    if isinstance(dtype, T.ArrayType):
+        def element_bad(x: Column) -> Column:
+            return reduce(lambda a, b: a | b, _typed_strings(x, dtype.elementType)[1])
+        typed = F.transform(value, lambda x: _typed_strings(x, dtype.elementType)[0])
+        return typed, [F.coalesce(F.exists(value, element_bad), F.lit(False))]
+    if isinstance(dtype, T.StringType):
+        not_string = ~F.schema_of_variant(value).isin("STRING", "VOID")
+        return F.variant_get(value, "$", "string"), [F.coalesce(not_string, F.lit(False))]
+    return value, []
+
+
+def parse_documents(df: DataFrame, text: Column | str = "value", *,
+                    strict_strings: bool = False) -> DataFrame:
     """Add ``corrupt`` (boolean) and ``doc`` (the typed document, null when corrupt).
 
     ``text`` may be binary (log values) or a string (feed lines).  Bytes that
     are not valid UTF-8 are corrupt rather than silently repaired.
 
+    Spark's JSON reader takes a number or boolean given for a string field as
+    its text; ``strict_strings=True`` reads string fields as raw JSON values
+    first and marks such records corrupt, at about three times the decoding
+    cost.  Text after the first JSON object is not detected in either mode.
+
     The document is decoded inside a generator (one output row per input
     row).  Filters on the decoded fields then stay above it: pushed into a
     plain projection, each field test would decode the JSON again.  Filters on
@@ -65,14 +105,18 @@ def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
     """
     raw = F.col(text) if isinstance(text, str) else text
     as_string = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(as_string),
-                    F.from_json(as_string, RSVP_PARSE_SCHEMA, _JSON_OPTIONS))
+    schema = _STRICT_PARSE_SCHEMA if strict_strings else RSVP_PARSE_SCHEMA
+    parsed = F.when(F.is_valid_utf8(as_string), F.from_json(as_string, schema, _JSON_OPTIONS))
     keep = [c for c in df.columns if not (isinstance(text, str) and c == text)]
     decoded = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
     corrupt = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
+    document = F.col("_parsed").dropFields(CORRUPT_FIELD)
+    if strict_strings:
+        document, not_strings = _typed_strings(document, RSVP_SCHEMA)
+        corrupt = corrupt | reduce(lambda a, b: a | b, not_strings)
     return (decoded
             .withColumn("corrupt", corrupt)
-            .withColumn(DOC, F.when(~F.col("corrupt"), F.col("_parsed").dropFields(CORRUPT_FIELD)))
+            .withColumn(DOC, F.when(~F.col("corrupt"), document))
             .drop("_parsed"))
 
 

@@ -14,22 +14,23 @@ from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.log import read_log
 
 
-def parsed_log(log: DataFrame) -> DataFrame:
+def parsed_log(log: DataFrame, *, strict_strings: bool = False) -> DataFrame:
     """Log records with ``corrupt`` and the typed ``doc`` added."""
     records = log.select("partition", "offset", "timestamp", "value")
-    return parse_documents(spread_for_decoding(records, ["partition", "offset"]), "value")
+    return parse_documents(spread_for_decoding(records, ["partition", "offset"]), "value",
+                           strict_strings=strict_strings)
 
 
-def typed_rsvps(log: DataFrame) -> DataFrame:
+def typed_rsvps(log: DataFrame, *, strict_strings: bool = False) -> DataFrame:
     """One row per log record: position, record time, corrupt flag, RSVP fields."""
-    return parsed_log(log).select(
+    return parsed_log(log, strict_strings=strict_strings).select(
         "partition", "offset", F.col("timestamp").alias("ingest_ts"), "corrupt",
         *document_columns())
 
 
-def parse_rsvps(spark: SparkSession, folder: str) -> DataFrame:
+def parse_rsvps(spark: SparkSession, folder: str, strict_strings: bool = False) -> DataFrame:
     """Every log record decoded into typed RSVP fields; corrupt ones flagged."""
-    return typed_rsvps(read_log(spark, folder))
+    return typed_rsvps(read_log(spark, folder), strict_strings=strict_strings)
 
 
 def feed_documents(lines: DataFrame) -> DataFrame:
