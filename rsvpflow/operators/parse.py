@@ -95,8 +95,9 @@ def parse_documents(df: DataFrame, text: Column | str = "value", *,
 
     Spark's JSON reader takes a number or boolean given for a string field as
     its text; ``strict_strings=True`` reads string fields as raw JSON values
-    first and marks such records corrupt, at about three times the decoding
-    cost.  Text after the first JSON object is not detected in either mode.
+    first and marks such records corrupt, and also rejects text after the
+    first JSON object, at about three times the decoding cost.  The default
+    mode does not detect trailing text.
 
     The document is decoded inside a generator (one output row per input
     row).  Filters on the decoded fields then stay above it: pushed into a
@@ -108,16 +109,20 @@ def parse_documents(df: DataFrame, text: Column | str = "value", *,
     schema = _STRICT_PARSE_SCHEMA if strict_strings else RSVP_PARSE_SCHEMA
     parsed = F.when(F.is_valid_utf8(as_string), F.from_json(as_string, schema, _JSON_OPTIONS))
     keep = [c for c in df.columns if not (isinstance(text, str) and c == text)]
-    decoded = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    carried = [F.struct(parsed.alias("_parsed"), as_string.alias("_text"))] if strict_strings \
+        else [F.struct(parsed.alias("_parsed"))]
+    decoded = df.select(*keep, F.inline(F.array(*carried)))
     corrupt = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
     document = F.col("_parsed").dropFields(CORRUPT_FIELD)
     if strict_strings:
         document, not_strings = _typed_strings(document, RSVP_SCHEMA)
-        corrupt = corrupt | reduce(lambda a, b: a | b, not_strings)
+        # Exactly one JSON value: wrapped in brackets it must be a one-element array.
+        one_value = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+        corrupt = corrupt | reduce(lambda a, b: a | b, not_strings) | ~F.coalesce(one_value, F.lit(False))
     return (decoded
             .withColumn("corrupt", corrupt)
             .withColumn(DOC, F.when(~F.col("corrupt"), document))
-            .drop("_parsed"))
+            .drop("_parsed", "_text"))
 
 
 def field(path: str) -> Column:

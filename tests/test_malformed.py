@@ -120,11 +120,13 @@ def test_archive_csv_round_trip(spark, scratch_dir):
 def test_strict_mode_rejects_non_strings_in_string_fields(spark):
     from rsvpflow.operators.parse import parse_documents
     values = [json.dumps(GOOD), with_changes(event__event_id=7), with_changes(group__group_name=True),
-              with_changes(group__group_topics=[{"topic_name": 5}]), with_changes(response=None)]
+              with_changes(group__group_topics=[{"topic_name": 5}]), with_changes(response=None),
+              json.dumps(GOOD) + " trailing", json.dumps(GOOD) + " " + json.dumps(GOOD),
+              json.dumps(GOOD) + "\r\n"]
     log = log_frame(spark, [(0, i, ts("12:00:00"), v) for i, v in enumerate(values)])
     lenient = [r.corrupt for r in parse_documents(log, "value").orderBy("offset").collect()]
     strict = parse_documents(log, "value", strict_strings=True).orderBy("offset").collect()
-    assert lenient == [False] * 5
-    assert [r.corrupt for r in strict] == [False, True, True, True, False]
+    assert lenient == [False] * 8
+    assert [r.corrupt for r in strict] == [False, True, True, True, False, True, True, False]
     assert strict[0].doc.group.group_topics[0].topic_name == "Hiking"
     assert strict[4].doc.response is None and strict[0].doc.event.event_id == "e1"
