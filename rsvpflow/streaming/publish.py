@@ -24,7 +24,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, published, value)`` for every non-blank line."""
     text = F.rtrim(F.col("line"), F.lit(WHITESPACE))
     kept = lines.where(F.length(F.btrim(F.col("line"), F.lit(WHITESPACE))) > 0)
-    is_object = F.json_object_keys(text).isNotNull()
+    # One JSON object and nothing after it: wrapped in brackets, the line must
+    # be a one-element array.
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    is_object = F.json_object_keys(text).isNotNull() & single
     return kept.select("file_name", "line_no", is_object.alias("published"),
                        F.when(is_object, text).alias("value"))
 
