@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 
 from rsvpflow.session import build_session
+from rsvpflow.streaming.sinks import run_to_end
 
 
 def _run_reports(args: argparse.Namespace) -> None:
@@ -23,8 +24,8 @@ def _stream_archive(args: argparse.Namespace) -> None:
     spark = build_session("rsvpflow-archive")
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting="earliest")
     query = start_archive_stream(source, args.archive, args.archive.rstrip("/") + "_rejects",
-                                 args.checkpoint, processing_time=args.every)
-    query.awaitTermination()
+                                 args.checkpoint, processing_time=None if args.once else args.every)
+    run_to_end(query)
 
 
 def _stream_tables(args: argparse.Namespace) -> None:
@@ -33,9 +34,17 @@ def _stream_tables(args: argparse.Namespace) -> None:
     spark = build_session("rsvpflow-tables")
     tables = ServingTables(spark, args.tables, prior_tables(spark, args.prior))
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting)
+    if args.starting == "latest" and args.log_format != "kafka":
+        from rsvpflow.sources.log import after_positions, fixed_start_positions
+        landed = spark.read.format(args.log_format).load(args.log)
+        positions = fixed_start_positions(landed, args.checkpoint.rstrip("/") + "_start_positions")
+        source = after_positions(source, positions)
     query = start_tables_stream(source, tables, args.tables.rstrip("/") + "_rejects",
-                                args.checkpoint, processing_time=args.every)
-    query.awaitTermination()
+                                args.checkpoint, processing_time=None if args.once else args.every)
+    try:
+        run_to_end(query)
+    finally:
+        tables.release()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -62,6 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("checkpoint", help="checkpoint folder (shared storage)")
         p.add_argument("--log-format", default="parquet", help="kafka, parquet, ...")
         p.add_argument("--every", default="30 seconds", help="micro-batch interval")
+        p.add_argument("--once", action="store_true",
+                       help="process what the log holds now, then stop (for schedulers)")
         p.set_defaults(run=fn)
 
     args = parser.parse_args(argv)

@@ -36,3 +36,26 @@ def test_run_reports_command(spark, scratch_dir):
     docs = {r.report: json.loads(r.document) for r in read_reports(spark, out).collect()}
     assert set(docs) == {"query1", "query2", "query3"}
     assert docs["query1"]["time_start"] == "13:00" and docs["query2"]["time_start"] == "16:00"
+
+
+def test_stream_commands_run_once(spark, scratch_dir):
+    from rsvpflow.streaming.archive import read_archive
+    from rsvpflow.streaming.tables import ServingTables, prior_tables
+    folder = os.path.join(data_root(), "sf0.01")
+    log = os.path.join(folder, "{rsvp_log.parquet}")
+    main(["stream-archive", log, f"{scratch_dir}/archive", f"{scratch_dir}/ck1", "--once"])
+    assert read_archive(spark, f"{scratch_dir}/archive").count() == 2689
+    main(["stream-tables", log, folder, f"{scratch_dir}/tables", f"{scratch_dir}/ck2", "--once",
+          "--starting", "earliest"])
+    tables = ServingTables(spark, f"{scratch_dir}/tables", prior_tables(spark, folder))
+    assert tables.table("events_by_id").count() == 666
+
+
+def test_stream_tables_command_starting_at_latest_skips_the_landed_log(spark, scratch_dir):
+    from rsvpflow.streaming.tables import ServingTables, prior_tables
+    folder = os.path.join(data_root(), "sf0.01")
+    log = os.path.join(folder, "{rsvp_log.parquet}")
+    main(["stream-tables", log, folder, f"{scratch_dir}/tables", f"{scratch_dir}/ck", "--once"])
+    tables = ServingTables(spark, f"{scratch_dir}/tables", prior_tables(spark, folder))
+    prior = spark.read.parquet(os.path.join(folder, "prior_events.parquet")).count()
+    assert tables.table("events_by_id").count() == prior
