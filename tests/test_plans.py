@@ -57,3 +57,17 @@ def test_no_python_udfs(spark, folder):
 def test_aggregations_are_partial_before_the_shuffle(spark, folder):
     text = plan(reports.events_per_country(spark, folder))
     assert "partial_count" in text
+
+
+def test_partitioned_archive_is_pruned_to_the_window_days(spark, folder, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from rsvpflow.functions.time import utc_date_of_ms
+    archive = spark.read.parquet(os.path.join(folder, "rsvp_archive.parquet"))
+    (archive.withColumn("ingest_date", utc_date_of_ms(F.col("ingest_ms").try_cast("bigint")))
+     .write.partitionBy("ingest_date").parquet(scratch_dir + "/archive"))
+    partitioned = spark.read.parquet(scratch_dir + "/archive")
+    df = reports.events_per_country_of(partitioned)
+    text = formatted(df)
+    assert "PartitionFilters: [isnotnull(ingest_date" in text and "2026-05-10" in text
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, reports.events_per_country_of(archive).collect()))
