@@ -59,3 +59,22 @@ def test_stream_tables_command_starting_at_latest_skips_the_landed_log(spark, sc
     tables = ServingTables(spark, f"{scratch_dir}/tables", prior_tables(spark, folder))
     prior = spark.read.parquet(os.path.join(folder, "prior_events.parquet")).count()
     assert tables.table("events_by_id").count() == prior
+
+
+def test_feed_publisher_stream(spark, scratch_dir):
+    from rsvpflow.sources.feed import read_feed_stream
+    from rsvpflow.streaming.publish import start_feed_publisher
+    from rsvpflow.streaming.sinks import run_to_end
+    # Made-up landed feed: two documents, a keep-alive line and a cut-off line.
+    doc = json.dumps(document(1, "e1", "Hike", 1, "Trail", "us", "OR", "Bend", ["Hiking"]))
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "rsvps-0.jsonl"), "w") as f:
+        f.write(f"{doc}\n \n{doc}\n{doc[:25]}\n")
+    query = start_feed_publisher(read_feed_stream(spark, landing), f"{scratch_dir}/log",
+                                 f"{scratch_dir}/ck", quarantine=f"{scratch_dir}/quarantine")
+    run_to_end(query)
+    log = spark.read.parquet(f"{scratch_dir}/log")
+    assert log.count() == 2 and {r.topic for r in log.collect()} == {"all_events"}
+    assert json.loads(bytes(log.collect()[0].value)) == json.loads(doc)
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
