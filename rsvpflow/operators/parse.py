@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from rsvpflow.functions.text import topic_names
 from rsvpflow.schemas import CORRUPT_FIELD, RSVP_PARSE_SCHEMA, RSVP_SCHEMA
+from rsvpflow.session import scan_parallelism
 
 DOC = "doc"
 
@@ -49,10 +50,10 @@ def spread_for_decoding(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    counts = scan_parallelism(df)
+    if counts is None or counts[0] >= counts[1]:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(counts[1], *keys)
 
 
 def _raw_strings(dtype: T.DataType) -> T.DataType:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkNotImplementedError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (report hours are UTC hours),
 # adaptive execution for runtime re-planning and skew handling.
@@ -38,15 +39,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+            root = context.getCheckpointDir()
+        except (PySparkNotImplementedError, AttributeError):
+            context = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_rsvpflow_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scan_parallelism(df: DataFrame) -> tuple[int, int] | None:
+    """``(partitions of the plan, cores of the session)``, or None where unknown.
+
+    Sessions without access to the underlying RDDs (a remote client, say)
+    give None, and callers keep the plan as it is.
+    """
+    try:
+        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    except (PySparkNotImplementedError, AttributeError):
+        return None

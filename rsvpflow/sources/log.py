@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.schemas import LOG_SCHEMA
+from rsvpflow.session import scan_parallelism
 from rsvpflow.sources.catalog import read_table
 
 LOG_TOPIC = "all_events"
@@ -59,8 +60,8 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
 
 def landed_log_spread(spark: SparkSession, folder: str, name: str = "rsvp_log") -> int | None:
     """Cores to spread a stream over the landed log, or None when its splits suffice."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if read_table(spark, folder, name).rdd.getNumPartitions() < cores else None
+    counts = scan_parallelism(read_table(spark, folder, name))
+    return counts[1] if counts is not None and counts[0] < counts[1] else None
 
 
 def to_log_records(documents: DataFrame, value: Column | str = "value") -> DataFrame:

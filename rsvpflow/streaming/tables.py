@@ -134,7 +134,7 @@ def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
     The stored first records accumulate one folder per micro-batch; a
     periodic snapshot keeps lookups cheap.  ``path`` must be a new folder.
     """
-    n = files or table.sparkSession.sparkContext.defaultParallelism
+    n = files or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (table.repartitionByRange(n, *key).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(path))
 
