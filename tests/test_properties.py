@@ -65,3 +65,23 @@ def test_hourly_backfill_matches_brute_force(spark, rows):
             if e * HOUR - 6 * HOUR < t < e * HOUR:
                 want[(datetime.fromtimestamp(e * HOUR / 1000, timezone.utc), c)] += 1
     assert got == dict(want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.integers(0, 50)),
+                min_size=1, max_size=30, unique_by=lambda r: (r[0], r[1])))
+def test_late_records_across_offset_blocks_match_brute_force(spark, rows):
+    from rsvpflow.plans.log_audit import late_records_of
+    from rsvpflow.schemas import LOG_SCHEMA
+    base = 1_700_000_000_000
+    data = [(b"{}", "all_events", p, o, datetime.fromtimestamp((base + t * 1000) / 1000, timezone.utc))
+            for p, o, t in rows]
+    log = spark.createDataFrame(data, LOG_SCHEMA)
+    # Blocks of three offsets, so running maxima cross many block borders.
+    got = {(r.partition, r.offset): r.lateness_ms for r in late_records_of(log, block=3).collect()}
+    want = {}
+    for p, o, t in rows:
+        earlier = [t2 for p2, o2, t2 in rows if p2 == p and o2 < o]
+        if earlier and max(earlier) > t:
+            want[(p, o)] = (max(earlier) - t) * 1000
+    assert got == want
