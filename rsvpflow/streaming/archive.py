@@ -60,6 +60,22 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return read_folder(spark, archive_path, ARCHIVE_ROW_SCHEMA).drop("batch_id")
 
 
+def compact_archive(spark: SparkSession, archive_path: str, out_path: str,
+                    files: int | None = None) -> None:
+    """Rewrite the streamed archive as one folder per UTC day with few, sorted files.
+
+    Micro-batches leave files per (day, batch); reports read the compacted copy.
+    A range partitioning on ``(ingest_date, ingest_ms)`` splits even a very
+    large day over many tasks, and each task writes one file of a contiguous
+    time range, so window filters skip whole files.  ``out_path`` must be new.
+    """
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (read_archive(spark, archive_path)
+     .repartitionByRange(n, "ingest_date", "ingest_ms")
+     .sortWithinPartitions("ingest_date", "ingest_ms")
+     .write.mode("errorifexists").partitionBy("ingest_date").parquet(out_path))
+
+
 def export_archive_csv(spark: SparkSession, archive_path: str, csv_path: str) -> None:
     """Export the archive's six interchange columns as headerless CSV."""
     write_archive_csv(read_archive(spark, archive_path), csv_path)

@@ -168,3 +168,16 @@ def test_late_record_counts_in_its_own_hour_in_a_later_batch(spark, scratch_dir)
     counts = {(r.country, r.hour.astimezone(timezone.utc).hour): r.n for r in hourly.read_hourly(spark, f"{scratch_dir}/counts").collect()}
     assert counts[("us", 11)] == 3
     assert spark.read.parquet(f"{scratch_dir}/counts").select("batch_id").distinct().count() == 2
+
+
+def test_compacted_archive_holds_the_same_rows(spark, scratch_dir):
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 5)), 1)
+    land(log_dir, "b.parquet", records(range(5, 10)), 2)
+    source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
+    run_to_end(stream_archive.start_archive_stream(source, f"{scratch_dir}/archive",
+                                                   f"{scratch_dir}/rejects", f"{scratch_dir}/ck"))
+    stream_archive.compact_archive(spark, f"{scratch_dir}/archive", f"{scratch_dir}/compact", files=2)
+    compact = spark.read.parquet(f"{scratch_dir}/compact")
+    original = stream_archive.read_archive(spark, f"{scratch_dir}/archive")
+    assert sorted_rows(compact.select(*original.columns)) == sorted_rows(original)
