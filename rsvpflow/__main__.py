@@ -23,8 +23,10 @@ def _stream_archive(args: argparse.Namespace) -> None:
     from rsvpflow.streaming.archive import start_archive_stream
     spark = build_session("rsvpflow-archive")
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting="earliest")
-    query = start_archive_stream(source, args.archive, args.archive.rstrip("/") + "_rejects",
-                                 args.checkpoint, processing_time=None if args.once else args.every)
+    base = args.archive.rstrip("/")
+    query = start_archive_stream(source, args.archive, base + "_rejects", args.checkpoint,
+                                 processing_time=None if args.once else args.every,
+                                 metrics_path=base + "_metrics")
     run_to_end(query)
 
 

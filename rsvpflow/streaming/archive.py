@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rsvpflow.functions.time import utc_date_of_ms
 from rsvpflow.operators.flatten import archive_rows
 from rsvpflow.operators.parse import classify
+from rsvpflow.streaming.metrics import classified_counts
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.archive_csv import write_archive_csv
@@ -29,10 +30,17 @@ ARCHIVE_ROW_SCHEMA = ("partition int, offset bigint, event_id string, group_name
 REJECT_SCHEMA = "partition int, offset bigint, timestamp timestamp, reason string"
 
 
-def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_path: str) -> None:
-    """Append one micro-batch to the archive and the reject folder."""
+def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_path: str,
+                  metrics_path: str | None = None) -> None:
+    """Append one micro-batch to the archive and the reject folder.
+
+    With ``metrics_path`` the batch's ingest counts are stored too, from the
+    same decoded records.
+    """
     parsed = classify(parsed_log(batch)).persist()
     try:
+        if metrics_path:
+            write_batch(classified_counts(parsed), metrics_path, batch_id)
         rows = archive_rows(parsed).withColumn(
             "ingest_date", utc_date_of_ms(F.col("ingest_ms")))
         write_batch(rows, archive_path, batch_id, ["ingest_date"])
@@ -44,11 +52,13 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_pa
 
 def start_archive_stream(log_stream: DataFrame, archive_path: str, rejects_path: str,
                          checkpoint: str, *, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None,
+                         metrics_path: str | None = None) -> StreamingQuery:
     """Start the log-to-archive stream; ``processing_time`` runs it continuously."""
     observed = log_stream.observe("archive_ingest", F.count(F.lit(1)).alias("records"))
     writer = (observed.writeStream
-              .foreachBatch(lambda df, bid: archive_batch(df, bid, archive_path, rejects_path))
+              .foreachBatch(lambda df, bid: archive_batch(df, bid, archive_path, rejects_path,
+                                                          metrics_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else \
         writer.trigger(availableNow=available_now)

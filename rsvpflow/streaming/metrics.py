@@ -27,8 +27,11 @@ METRICS_SCHEMA = "records bigint, corrupt bigint, archived bigint, tabled bigint
 
 def batch_counts(records: DataFrame) -> DataFrame:
     """One row: records, corrupt, archived and tabled counts of some log records."""
-    c = classify(parsed_log(records))
+    return classified_counts(classify(parsed_log(records)))
 
+
+def classified_counts(c: DataFrame) -> DataFrame:
+    """One row of counts over records already classified."""
     def as_int(name: str):
         return F.sum(F.col(name).cast("bigint"))
 

@@ -176,7 +176,11 @@ def test_compacted_archive_holds_the_same_rows(spark, scratch_dir):
     land(log_dir, "b.parquet", records(range(5, 10)), 2)
     source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
     run_to_end(stream_archive.start_archive_stream(source, f"{scratch_dir}/archive",
-                                                   f"{scratch_dir}/rejects", f"{scratch_dir}/ck"))
+                                                   f"{scratch_dir}/rejects", f"{scratch_dir}/ck",
+                                                   metrics_path=f"{scratch_dir}/metrics"))
+    totals = {r.metric: r.value for r in metrics.metric_totals(
+        spark.read.parquet(f"{scratch_dir}/metrics")).collect()}
+    assert totals["records"] == 10 and totals["archived"] == 10
     stream_archive.compact_archive(spark, f"{scratch_dir}/archive", f"{scratch_dir}/compact", files=2)
     compact = spark.read.parquet(f"{scratch_dir}/compact")
     original = stream_archive.read_archive(spark, f"{scratch_dir}/archive")
