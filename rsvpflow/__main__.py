@@ -32,7 +32,8 @@ def _stream_archive(args: argparse.Namespace) -> None:
 
 def _stream_tables(args: argparse.Namespace) -> None:
     from rsvpflow.sources.log import read_log_stream
-    from rsvpflow.streaming.tables import ServingTables, prior_tables, start_tables_stream
+    from rsvpflow.streaming.tables import (ServingTables, prior_tables, start_rejects_stream,
+                                           start_tables_stream)
     spark = build_session("rsvpflow-tables")
     tables = ServingTables(spark, args.tables, prior_tables(spark, args.prior))
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting)
@@ -41,10 +42,21 @@ def _stream_tables(args: argparse.Namespace) -> None:
         landed = spark.read.format(args.log_format).load(args.log)
         positions = fixed_start_positions(landed, args.checkpoint.rstrip("/") + "_start_positions")
         source = after_positions(source, positions)
-    query = start_tables_stream(source, tables, args.tables.rstrip("/") + "_rejects",
-                                args.checkpoint, processing_time=None if args.once else args.every)
+    every = None if args.once else args.every
+    checkpoint = args.checkpoint.rstrip("/")
+    queries = [start_tables_stream(source, tables, checkpoint, processing_time=every),
+               start_rejects_stream(source, args.tables.rstrip("/") + "_rejects",
+                                    checkpoint + "_rejects", processing_time=every)]
     try:
-        run_to_end(query)
+        if args.once:
+            for query in queries:
+                run_to_end(query)
+        else:
+            spark.streams.awaitAnyTermination()
+            for query in queries:
+                query.stop()
+                if query.exception() is not None:
+                    raise RuntimeError(f"streaming query failed: {query.exception()}")
     finally:
         tables.release()
 

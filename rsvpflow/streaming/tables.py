@@ -191,9 +191,13 @@ def _trigger(writer, processing_time: str | None):
         writer.trigger(availableNow=True)
 
 
-def start_tables_stream(log_stream: DataFrame, tables: ServingTables, rejects_path: str,
-                        checkpoint: str, *, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stateful log-to-tables stream (``availableNow`` unless ``processing_time``)."""
+def start_tables_stream(log_stream: DataFrame, tables: ServingTables, checkpoint: str, *,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Start the stateful log-to-tables stream (``availableNow`` unless ``processing_time``).
+
+    Its input is aggregated, so refused records are recorded by a second
+    stream over the same source, :func:`start_rejects_stream`.
+    """
     writer = (first_records(log_stream).writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: changes_batch(df, bid, tables))
               .option("checkpointLocation", checkpoint))
@@ -248,7 +252,7 @@ def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
                                           f"{run}/_start_positions")
         source = after_positions(source, positions)
     try:
-        run_to_end(start_tables_stream(source, tables, f"{run}/rejects", f"{run}/_checkpoint"))
+        run_to_end(start_tables_stream(source, tables, f"{run}/_checkpoint"))
         run_to_end(start_rejects_stream(source, f"{run}/rejects", f"{run}/_checkpoint_rejects"))
     finally:
         tables.release()

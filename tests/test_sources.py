@@ -49,6 +49,7 @@ def test_stream_commands_run_once(spark, scratch_dir):
           "--starting", "earliest"])
     tables = ServingTables(spark, f"{scratch_dir}/tables", prior_tables(spark, folder))
     assert tables.table("events_by_id").count() == 666
+    assert spark.read.parquet(f"{scratch_dir}/tables_rejects").count() == 15
 
 
 def test_stream_tables_command_starting_at_latest_skips_the_landed_log(spark, scratch_dir):

@@ -49,7 +49,7 @@ def sorted_rows(df):
 
 def tables_stream(spark, log_dir, tables, run):
     source = read_log_stream(spark, log_dir, max_files_per_trigger=1)
-    run_to_end(start_tables_stream(source, tables, f"{run}/rejects", f"{run}/checkpoint"))
+    run_to_end(start_tables_stream(source, tables, f"{run}/checkpoint"))
 
 
 def test_tables_stream_equals_batch_across_restart(spark, scratch_dir):
@@ -140,7 +140,7 @@ def test_latest_start_skips_records_present_at_first_launch(spark, scratch_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, positions.collect())) == [(0, 5)]
     source = after_positions(read_log_stream(spark, log_dir), positions)
     tables = ServingTables(spark, f"{scratch_dir}/tables", {})
-    run_to_end(start_tables_stream(source, tables, f"{scratch_dir}/rejects", f"{scratch_dir}/ck"))
+    run_to_end(start_tables_stream(source, tables, f"{scratch_dir}/ck"))
     events = sorted(r.event_id for r in tables.table("events_by_id").collect())
     assert events == ["e4", "e5", "e6", "e7", "e8"]
 
