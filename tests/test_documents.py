@@ -88,3 +88,12 @@ def test_approximate_distinct_events_within_five_percent(spark, folder):
     assert set(got) == set(exact)
     for country, n in exact.items():
         assert abs(got[country] - n) <= 0.05 * n, country
+
+
+def test_ingest_metric_laws(spark, folder):
+    from rsvpflow.streaming.metrics import ingest_metrics
+    m = {r.metric: r.value for r in ingest_metrics(spark, folder).collect()}
+    assert m["archived"] >= m["tabled"]
+    assert m["corrupt"] <= m["archive_rejected"] <= m["table_rejected"]
+    assert m["records"] == m["archived"] + m["archive_rejected"] == m["tabled"] + m["table_rejected"]
+    assert m["records"] == spark.read.parquet(os.path.join(folder, "rsvp_log.parquet")).count()
