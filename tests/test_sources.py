@@ -79,3 +79,18 @@ def test_feed_publisher_stream(spark, scratch_dir):
     assert log.count() == 2 and {r.topic for r in log.collect()} == {"all_events"}
     assert json.loads(bytes(log.collect()[0].value)) == json.loads(doc)
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+
+
+def test_run_reports_from_a_csv_archive(spark, scratch_dir):
+    from rsvpflow.sources.archive_csv import write_archive_csv
+    folder = os.path.join(data_root(), "sf0.01")
+    archive = spark.read.parquet(os.path.join(folder, "rsvp_archive.parquet"))
+    write_archive_csv(archive, f"{scratch_dir}/csv")
+    main(["run-reports", f"{scratch_dir}/csv", f"{scratch_dir}/from_csv", "--as-of",
+          "2026-05-10T20:20:30", "--format", "csv"])
+    main(["run-reports", os.path.join(folder, "rsvp_archive.parquet"), f"{scratch_dir}/from_parquet",
+          "--as-of", "2026-05-10T20:20:30"])
+    from_csv = {r.report: json.loads(r.document) for r in read_reports(spark, f"{scratch_dir}/from_csv").collect()}
+    from_parquet = {r.report: json.loads(r.document)
+                    for r in read_reports(spark, f"{scratch_dir}/from_parquet").collect()}
+    assert from_csv == from_parquet and len(from_csv) == 3
