@@ -48,11 +48,18 @@ def publish(classified: DataFrame, sink: str, *, fmt: str = "parquet",
         records.write.format(fmt).options(**(options or {})).mode("append").save(sink)
 
 
-def feed_to_log(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
-    """Publish the folder's feed lines to a log folder; return each line's outcome."""
+def feed_to_log(spark: SparkSession, folder: str, sink: str | None = None,
+                quarantine: str | None = None) -> DataFrame:
+    """Publish the folder's feed lines to a log folder; return each line's outcome.
+
+    Lines that are not one JSON object go to ``quarantine`` with their file and
+    line number.
+    """
     classified = classify_lines(read_table(spark, folder, "feed_lines"))
-    out = sink or new_run_folder(spark, "feed-log")
-    publish(classified, out)
+    run = new_run_folder(spark, "feed-log") if sink is None or quarantine is None else None
+    publish(classified, sink or f"{run}/log")
+    (classified.where(~F.col("published")).select("file_name", "line_no")
+     .write.mode("errorifexists").parquet(quarantine or f"{run}/quarantine"))
     return classified
 
 

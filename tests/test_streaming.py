@@ -185,3 +185,17 @@ def test_compacted_archive_holds_the_same_rows(spark, scratch_dir):
     compact = spark.read.parquet(f"{scratch_dir}/compact")
     original = stream_archive.read_archive(spark, f"{scratch_dir}/archive")
     assert sorted_rows(compact.select(*original.columns)) == sorted_rows(original)
+
+
+def test_running_counts_resume_after_a_restart(spark, scratch_dir):
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 5)), 1)
+    run_to_end(hourly.start_hourly_stream(read_log_stream(spark, log_dir), f"{scratch_dir}/counts",
+                                          f"{scratch_dir}/ck"))
+    land(log_dir, "b.parquet", records(range(5, 10)), 2)
+    run_to_end(hourly.start_hourly_stream(read_log_stream(spark, log_dir), f"{scratch_dir}/counts",
+                                          f"{scratch_dir}/ck"))
+    once = f"{scratch_dir}/once"
+    run_to_end(hourly.start_hourly_stream(read_log_stream(spark, log_dir), f"{once}/counts", f"{once}/ck"))
+    assert sorted_rows(hourly.read_hourly(spark, f"{scratch_dir}/counts")) == \
+        sorted_rows(hourly.read_hourly(spark, f"{once}/counts"))
