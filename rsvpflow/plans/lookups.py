@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.json import rows_to_json
+from rsvpflow.operators.aggregates import distinct_keys
 from rsvpflow.operators.dimensions import with_country_names
 from rsvpflow.plans.serving import (events_by_group, merged_cities, merged_events,
                                     merged_groups)
@@ -25,8 +26,12 @@ DEFAULT_CITY = "Mirzelwenford"
 DEFAULT_GROUP_ID = 17000805
 
 
-def _keys(table: DataFrame, column: str, keys: DataFrame | object) -> DataFrame:
-    """Rows of ``table`` whose ``column`` equals the key or is in the key DataFrame."""
+def lookup_rows(table: DataFrame, column: str, keys: DataFrame | object) -> DataFrame:
+    """Rows of ``table`` whose ``column`` equals the key or is in the key DataFrame.
+
+    One key is an equality filter, which reaches the scan of a stored table;
+    a DataFrame of keys (its first column) is a semi join on distinct keys.
+    """
     if isinstance(keys, DataFrame):
         key_col = keys.columns[0]
         return table.join(keys.select(F.col(key_col).alias(column)).distinct(), column, "left_semi")
@@ -35,11 +40,11 @@ def _keys(table: DataFrame, column: str, keys: DataFrame | object) -> DataFrame:
 
 def all_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Every country code that has at least one city in the cities table."""
-    return merged_cities(spark, folder).select("country").distinct()
+    return distinct_keys(merged_cities(spark, folder), "country")
 
 
 def cities_in(cities: DataFrame, country: str | DataFrame) -> DataFrame:
-    return _keys(cities, "country", country).select("city")
+    return lookup_rows(cities, "country", country).select("city")
 
 
 def cities_in_country(spark: SparkSession, folder: str,
@@ -49,7 +54,7 @@ def cities_in_country(spark: SparkSession, folder: str,
 
 
 def event_details_of(events: DataFrame, event_id: str | DataFrame) -> DataFrame:
-    found = _keys(events, "event_id", event_id)
+    found = lookup_rows(events, "event_id", event_id)
     extra = ["event_id"] if isinstance(event_id, DataFrame) else []
     return found.select(*extra, *DETAIL_COLUMNS)
 
@@ -63,13 +68,13 @@ def event_details(spark: SparkSession, folder: str,
 def groups_in_city(spark: SparkSession, folder: str,
                    city: str | DataFrame = DEFAULT_CITY) -> DataFrame:
     """The groups stored for a city name (same-named cities are not told apart)."""
-    return _keys(merged_groups(spark, folder), "city", city).select("city", "group_name", "group_id")
+    return lookup_rows(merged_groups(spark, folder), "city", city).select("city", "group_name", "group_id")
 
 
 def events_of_group(spark: SparkSession, folder: str,
                     group_id: int | DataFrame = DEFAULT_GROUP_ID) -> DataFrame:
     """All stored events of one group (or of a table of group ids)."""
-    found = _keys(events_by_group(spark, folder), "group_id", group_id)
+    found = lookup_rows(events_by_group(spark, folder), "group_id", group_id)
     extra = ["group_id"] if isinstance(group_id, DataFrame) else []
     return found.select(*extra, "event_id", *DETAIL_COLUMNS)
 
