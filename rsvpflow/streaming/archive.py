@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.functions.time import utc_date_of_ms
 from rsvpflow.operators.flatten import archive_rows
-from rsvpflow.operators.parse import classify
+from rsvpflow.operators.parse import classify, split_rejects
 from rsvpflow.streaming.metrics import classified_counts
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.session import new_run_folder
@@ -44,7 +44,8 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_pa
         rows = archive_rows(parsed).withColumn(
             "ingest_date", utc_date_of_ms(F.col("ingest_ms")))
         write_batch(rows, archive_path, batch_id, ["ingest_date"])
-        rejects = parsed.where(~F.col("archivable")).select("partition", "offset", "timestamp", "reason")
+        _, refused = split_rejects(parsed, for_tables=False)
+        rejects = refused.select("partition", "offset", "timestamp", "reason")
         write_batch(rejects, rejects_path, batch_id)
     finally:
         parsed.unpersist()

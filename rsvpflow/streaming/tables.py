@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators.aggregates import first_per_key
 from rsvpflow.operators.flatten import serving_rows
-from rsvpflow.operators.parse import classify
+from rsvpflow.operators.parse import classify, split_rejects
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.plans.serving import (CITY_KEY, EVENT_KEY, EVENT_OF_GROUP_KEY,
                                     EVENTS_BY_GROUP_COLUMNS, EVENTS_COLUMNS, FIRST_ORDER,
@@ -181,9 +181,9 @@ def changes_batch(changes: DataFrame, batch_id: int, tables: ServingTables) -> N
 
 
 def rejects_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    rejects = (classify(parsed_log(batch)).where(~F.col("tabled"))
-               .select("partition", "offset", "timestamp", "reason"))
-    write_batch(rejects, path, batch_id)
+    """Record the records of one micro-batch that the tables refuse, with the reason."""
+    _, refused = split_rejects(classify(parsed_log(batch)), for_tables=True)
+    write_batch(refused.select("partition", "offset", "timestamp", "reason"), path, batch_id)
 
 
 def _trigger(writer, processing_time: str | None):
