@@ -27,7 +27,7 @@ def _ok(path: str, types: str, extra: str = "") -> str:
     return f"coalesce({_type(path)} = 'NULL' OR ({_type(path)} IN ({types}){extra}), true)"
 
 
-def _checks() -> str:
+def _type_checks() -> str:
     parts = [_ok(p, "'OBJECT'") for p in OBJECT_FIELDS]
     parts += [_ok(p, "'BIGINT', 'UBIGINT'", f" AND try_cast(doc->>'$.{p}' AS BIGINT) IS NOT NULL")
               for p in LONG_FIELDS]
@@ -50,7 +50,7 @@ def document_sql(source: str, text: str, keep: str) -> str:
     FROM {source}
 ), src_checked AS (
     SELECT *, doc IS NULL OR NOT (
-      {_checks()}) AS corrupt
+      {_type_checks()}) AS corrupt
     FROM src_doc
 ), src_fields AS (
     SELECT {keep}, corrupt,
