@@ -34,7 +34,7 @@ def _stream_tables(args: argparse.Namespace) -> None:
     from rsvpflow.sources.log import read_log_stream
     from rsvpflow.streaming.tables import (ServingTables, prior_tables, start_rejects_stream,
                                            start_tables_stream)
-    spark = build_session("rsvpflow-tables")
+    spark = build_session("rsvpflow-tables", rocksdb_state=True)
     tables = ServingTables(spark, args.tables, prior_tables(spark, args.prior))
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting)
     if args.starting == "latest" and args.log_format != "kafka":

@@ -18,13 +18,26 @@ DEFAULT_CONF = {
 }
 
 
+# State store that keeps streaming state in RocksDB on local disk, checkpointed
+# to the checkpoint folder: for the serving tables' never-expiring keys.
+ROCKSDB_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "rsvpflow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None, *, rocksdb_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of executor
+    memory, for the large, never-expiring key sets of the serving tables.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(ROCKSDB_STATE_STORE if rocksdb_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

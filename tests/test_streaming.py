@@ -199,3 +199,23 @@ def test_running_counts_resume_after_a_restart(spark, scratch_dir):
     run_to_end(hourly.start_hourly_stream(read_log_stream(spark, log_dir), f"{once}/counts", f"{once}/ck"))
     assert sorted_rows(hourly.read_hourly(spark, f"{scratch_dir}/counts")) == \
         sorted_rows(hourly.read_hourly(spark, f"{once}/counts"))
+
+
+def test_tables_stream_on_the_rocksdb_state_store(spark, scratch_dir):
+    from rsvpflow.session import ROCKSDB_STATE_STORE
+    key, provider = next(iter(ROCKSDB_STATE_STORE.items()))
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, provider)
+    try:
+        log_dir = f"{scratch_dir}/log"
+        land(log_dir, "a.parquet", records(range(0, 5)), 1)
+        land(log_dir, "b.parquet", records(range(5, 10)), 2)
+        tables = ServingTables(spark, f"{scratch_dir}/tables", {})
+        tables_stream(spark, log_dir, tables, scratch_dir)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    rows = serving_rows(parsed_log(edge_log(spark)))
+    assert sorted_rows(tables.table("events_by_id")) == sorted_rows(serving.events_by_id_of(rows))
