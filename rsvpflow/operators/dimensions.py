@@ -38,14 +38,18 @@ def with_names(facts: DataFrame, codes: DataFrame, code_of: Column, *, alias: st
 
 
 def with_country_names(facts: DataFrame, countries: DataFrame, country: str = "country", *,
-                       alias: str = "name", fall_back_to_code: bool = True) -> DataFrame:
+                       alias: str = "name", fall_back_to_code: bool = True,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Country names; the data's lower-case codes are matched upper-cased."""
     fallback = F.col(country) if fall_back_to_code else None
-    return with_names(facts, countries, F.upper(F.col(country)), alias=alias, fallback=fallback)
+    return with_names(facts, countries, F.upper(F.col(country)), alias=alias, fallback=fallback,
+                      max_rows=max_rows)
 
 
 def with_state_names(facts: DataFrame, states: DataFrame, state: str = "state", *,
-                     alias: str = "state_name", fall_back_to_code: bool = True) -> DataFrame:
+                     alias: str = "state_name", fall_back_to_code: bool = True,
+                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """US state names; codes match exactly.  Kept apart from countries: CA is both."""
     fallback = F.col(state) if fall_back_to_code else None
-    return with_names(facts, states, F.col(state), alias=alias, fallback=fallback)
+    return with_names(facts, states, F.col(state), alias=alias, fallback=fallback,
+                      max_rows=max_rows)

@@ -71,3 +71,19 @@ def test_partitioned_archive_is_pruned_to_the_window_days(spark, folder, scratch
     text = formatted(df)
     assert "PartitionFilters: [isnotnull(ingest_date" in text and "2026-05-10" in text
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, reports.events_per_country_of(archive).collect()))
+
+
+def test_dictionary_past_the_bound_is_not_broadcast(spark, folder):
+    from rsvpflow.operators.dimensions import sized_broadcast, with_country_names
+    codes = spark.read.parquet(os.path.join(folder, "country_codes.parquet"))
+    assert sized_broadcast(codes, max_rows=10) is codes
+    facts = reports.events_per_country(spark, folder)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = with_country_names(facts, codes, max_rows=10)
+        assert "BroadcastHashJoin" not in plan(joined)
+        bounded = with_country_names(facts, codes)
+        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, bounded.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
