@@ -219,3 +219,19 @@ def test_tables_stream_on_the_rocksdb_state_store(spark, scratch_dir):
             spark.conf.set(key, previous)
     rows = serving_rows(parsed_log(edge_log(spark)))
     assert sorted_rows(tables.table("events_by_id")) == sorted_rows(serving.events_by_id_of(rows))
+
+
+def test_tables_stream_aggregates_partially_before_the_state_store(spark, scratch_dir):
+    import contextlib
+    import io
+    log_dir = f"{scratch_dir}/log"
+    land(log_dir, "a.parquet", records(range(0, 10)), 1)
+    tables = ServingTables(spark, f"{scratch_dir}/tables", {})
+    query = start_tables_stream(read_log_stream(spark, log_dir), tables, f"{scratch_dir}/ck")
+    run_to_end(query)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    text = out.getvalue()
+    assert "StateStoreSave" in text and "partial_min_by" in text
+    assert text.index("StateStoreSave") < text.index("partial_min_by")
