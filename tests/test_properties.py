@@ -85,3 +85,18 @@ def test_late_records_across_offset_blocks_match_brute_force(spark, rows):
         if earlier and max(earlier) > t:
             want[(p, o)] = (max(earlier) - t) * 1000
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.one_of(st.none(), names)), max_size=25))
+def test_distinct_sets_match_brute_force(spark, rows):
+    from rsvpflow.operators.aggregates import distinct_set_by_key
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = {r.k: r.vs for r in distinct_set_by_key(df, "k", "v", alias="vs").collect()}
+    want = {}
+    for k, v in rows:
+        want.setdefault(k, set())
+        if v is not None:
+            want[k].add(v)
+    # Sorted by code point, as Python sorts strings.
+    assert got == {k: sorted(vs) for k, vs in want.items()}
