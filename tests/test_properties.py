@@ -100,3 +100,17 @@ def test_distinct_sets_match_brute_force(spark, rows):
             want[k].add(v)
     # Sorted by code point, as Python sorts strings.
     assert got == {k: sorted(vs) for k, vs in want.items()}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.sampled_from(["e1", "e2", "e3", None]), st.lists(names, max_size=3)),
+                max_size=25))
+def test_distinct_event_term_counts_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "k string, e string, terms array<string>")
+    got = {(r.k, r.topic): r.n for r in term_frequency_by_key(df, "k", "terms", distinct_of="e").collect()}
+    events = collections.defaultdict(set)
+    for k, e, terms in rows:
+        for t in terms:
+            if e is not None:
+                events[(k, t)].add(e)
+    assert got == {kt: len(es) for kt, es in events.items()}
