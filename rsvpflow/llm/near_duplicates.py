@@ -3,11 +3,14 @@
 1. Each document becomes its set of word shingles, its smallest values under
    many universal hash functions, and one key per band of these minima.
 2. Documents with the same set form a class; its smallest id stands for it.
-3. Classes that share a band key are candidates.  Within a key, a few members
-   are compared with all others, and only across components: the number of
-   comparisons follows the members, not their pairs.  Rounds repeat until each
-   pair that shares a key was compared or is connected already.
-4. A comparison first looks at the minima, then at the full sets.
+   Classes that share a band key are candidates.
+3. In each band, every member is compared with a few: the one that shares most
+   bands with others (the text the others are copies of), and two more.  A
+   comparison looks at the minima first, then at the full sets.
+4. What is still apart is searched exactly, without comparing all pairs of a
+   band: two sets that overlap enough share one of their rarest shingles, and
+   most copies that link with nothing have too many shingles of their own to
+   share any of these.
 5. Links become components by large-star and small-star steps.
 """
 
@@ -26,8 +29,6 @@ from rsvpflow.llm.words import mixed, split_words, text_slices, window_hashes, w
 
 BANDS = 32
 ROWS = 6
-# Members of a band key that are compared with all others in one round.
-PIVOTS = 6
 
 _RANDOM = np.random.default_rng(7)
 _SCALE = (_RANDOM.integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -123,14 +124,66 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             .dropDuplicates(["doc_id"]))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, reps: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_full_sets(docs, ids, size), "shingle-sets")
+    # 0.13 is over four standard deviations of the estimate from the minima
+    likely = _similar_minima(pairs, reps, percent / 100 - 0.13)
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+    return stored(
+        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "links")
+
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the component of each ``member`` as ``label``; its own id if it has no link."""
+    return members.join(labels.withColumnRenamed("node", "member"), "member", "left") \
+        .withColumn("label", F.coalesce("component", "member")).drop("component")
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a band with the most central member of the band and with two more."""
+    crowd = members.groupBy("band").agg(F.count("*").alias("crowd"))
+    central = members.join(crowd, "band").groupBy("member").agg(F.sum("crowd").alias("rank"))
+    pivots = members.join(central, "member").groupBy("band").agg(F.array_distinct(F.array(
+        F.max_by("member", F.struct("rank", "member")), F.min_by("member", F.xxhash64("member")),
+        F.max_by("member", F.xxhash64("member")))).alias("pivots"))
+    return (members.join(pivots, "band").select("member", F.explode("pivots").alias("pivot"))
+            .where("member != pivot")
+            .select(F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")).distinct())
+
+
+def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs across components that can overlap enough, among members of bands that hold several components.
+
+    Order all shingles from rare to common.  If two sets overlap by ``percent``,
+    the first ``size - needed + 1`` shingles of each hold a common one, where
+    ``needed`` is the overlap that the set needs at least.
+    """
+    placed = _labelled(members, labels)
+    apart = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where("low < high").select("band")
+    members = placed.join(apart, "band", "left_semi").select("member", "label").distinct()
+    rows = members.join(sets, members.member == sets.doc_id).select(
+        "member", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    shared = rows.join(spread, "shingle").groupBy("member", "label", "size").agg(
+        F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("common"))
+    first = F.expr(f"size - cast(ceil(size * {percent} / 100) as int) + 1 - (size - size(common))")
+    keys = stored(shared.where(first > 0).select(
+        "member", "label", "size", F.posexplode(F.slice("common", 1, first)).alias("at", "key"),
+        (F.col("size") - F.size("common")).alias("own"))
+        .select("member", "label", "size", F.col("key.shingle").alias("shingle"),
+                (F.col("size") - F.col("own") - F.col("at")).alias("rest")), "rare-shingles")
+    # within a shingle, pairs are built from the members outside its most frequent component
+    counts = keys.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    main = counts.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
+                                         F.count("*").alias("labels")).where("labels > 1")
+    some = keys.join(main, "shingle").where("label != main").select(
+        "shingle", *[F.col(c).alias(f"{c}_x") for c in ("member", "label", "size", "rest")])
+    enough = f"{100 + percent} * least(rest, rest_x) >= {percent} * (size + size_x)"
+    return (some.join(keys, "shingle").where("label != label_x").where(enough)
+            .select(F.least("member", "member_x").alias("a"), F.greatest("member", "member_x").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -152,40 +205,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     keyed = reps.select(F.explode("bands").alias("band"), F.col("doc_id").alias("member")).distinct()
     crowded = keyed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     members = stored(keyed.join(crowded, "band"), "band-members")
-
-    links = tested = labels = None
-    while True:
-        placed = members.withColumn("label", F.col("member")) if labels is None else \
-            members.join(labels, members.member == labels.node, "left").select(
-                "band", "member", F.coalesce("component", "member").alias("label"))
-        pivots = placed.groupBy("band").agg(
-            F.array_distinct(F.array(*[F.min_by(F.struct("member", "label"), F.xxhash64("member", F.lit(i)))
-                                       for i in range(PIVOTS)])).alias("pivots"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band", "pivots")
-        open_members = stored(placed.join(pivots, "band"), "open-members")
-        pairs = (open_members.select("member", "label", F.explode("pivots").alias("pivot"))
-                 .where("label != pivot.label")
-                 .select(F.least("member", "pivot.member").alias("a"), F.greatest("member", "pivot.member").alias("b"))
-                 .distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if open_members.isEmpty():
-            break
-        # 0.13 is over four standard deviations of the estimate from the minima
-        likely = stored(_similar_minima(pairs, reps, percent / 100 - 0.13), "likely-pairs")
-        if not likely.isEmpty():
-            found = _links(likely, docs, shingle_words, percent)
-            links = stored(found if links is None else links.union(found), "links")
-            labels = connected_components(links)
-        tested = pairs if tested is None else tested.union(pairs)
-        members = open_members.where("not exists(pivots, p -> p.member = member)").select("band", "member")
-
-    result = rows.join(classes, ["set_a", "set_b", "n_shingles"], "left")
-    if labels is not None:
-        result = result.join(labels, result.rep == labels.node, "left")
-    else:
-        result = result.withColumn("component", F.lit(None).cast("long"))
+    sets = stored(_full_sets(docs, members.select(F.col("member").alias("doc_id")).distinct(), shingle_words),
+                  "shingle-sets")
+
+    central = _links(_central_pairs(members), reps, sets, percent)
+    remaining = _links(_remaining_pairs(members, connected_components(central), sets, percent), reps, sets, percent)
+    labels = connected_components(central.union(remaining))
+    result = rows.join(classes, ["set_a", "set_b", "n_shingles"], "left") \
+        .join(labels.withColumnRenamed("node", "rep"), "rep", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

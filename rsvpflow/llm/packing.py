@@ -24,7 +24,8 @@ from rsvpflow.llm.words import split_words, text_slices
 
 CAPACITY = 2048
 # Words whose ids a Python worker remembers at a time.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 800_000
+_WORDS_AT_ONCE = 20_000
 # Parts into which the pieces of one length are dealt, so that a common length is ranked by many tasks.
 _PARTS = 64
 
@@ -39,6 +40,16 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids: one text of all words is encoded, and an id
+        belongs to the word in which its characters start."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
+        first = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+        data = np.array(encoding.ids, np.uint32).tobytes()
+        cuts = (4 * np.searchsorted(first, starts)).tolist()
+        return zip(words, (data[a:b] for a, b in zip(cuts, cuts[1:])))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds of each text's ids."""
         codes, bounds, dictionary = split_words(texts)
@@ -49,14 +60,8 @@ class WordTokenizer:
             self.known.clear()
         known = self.known
         new = [word for word in words if word not in known]
-        if new:
-            # one text of all new words; each id belongs to the word in which its characters start
-            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            starts = np.cumsum([0, *map(len, new)]) + np.arange(len(new) + 1)
-            first = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
-            data = np.array(encoding.ids, np.uint32).tobytes()
-            cuts = (4 * np.searchsorted(first, starts)).tolist()
-            known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            known.update(self._encoded(new[start:start + _WORDS_AT_ONCE]))
         ids = [known[word] for word in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
