@@ -15,8 +15,8 @@ SLICE_BYTES = 16 << 20
 _MULTIPLIERS = (np.random.default_rng(20240229).integers(1, 2**63, 64, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
-def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into slices of about ``SLICE_BYTES`` of text, so that working
+def text_slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch into slices of about ``size`` bytes of text, so that working
     memory does not follow the batch size.  Yields each slice with its texts,
     null texts being empty."""
     texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
@@ -24,7 +24,7 @@ def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBat
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
 
