@@ -294,6 +294,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         .mapInArrow(scored, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``threshold``."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_slices(batch, "text"):
+                yield part.filter(pa.array(model.score(texts) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"
 
 
