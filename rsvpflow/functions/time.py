@@ -17,8 +17,13 @@ def epoch_ms(c: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(c: Column) -> Column:
-    """Timestamp (UTC) from epoch milliseconds held as a string or number."""
-    return F.timestamp_millis(epoch_ms(c))
+    """Timestamp (UTC) from epoch milliseconds held as a string or number; null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(in_timestamp_range(epoch_ms(c)), epoch_ms(c)))
+
+
+def in_timestamp_range(ms: Column) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return ms.between(-62_135_596_800_000, 253_402_300_799_999)
 
 
 def to_utc_datetime(value: datetime | str) -> datetime:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rsvpflow.functions.text import topic_names
-from rsvpflow.schemas import CORRUPT_FIELD, RSVP_PARSE_SCHEMA, RSVP_SCHEMA
+from rsvpflow.schemas import CORRUPT_FIELD, RSVP_SCHEMA
 from rsvpflow.session import scan_parallelism
 
 DOC = "doc"
@@ -36,7 +36,9 @@ REJECT_REASONS = (
 )
 ARCHIVED_REASONS = ("missing_group_id", "missing_group_city")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Standard JSON only: no single quotes, no bare NaN or Infinity.
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {**_STANDARD_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
 def spread_for_decoding(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,49 +58,63 @@ def spread_for_decoding(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(counts[1], *keys)
 
 
-def _raw_strings(dtype: T.DataType) -> T.DataType:
-    """The document schema with every string field read as a raw JSON value."""
+def one_json_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of ``text``.
+
+    In a list of the text and a number that depends on it, the number is the
+    second element only if the text is a single value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.coalesce(second == mark, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one object in standard JSON."""
+    return F.from_json(text, "map<string,string>", _STANDARD_JSON).isNotNull() & one_json_value(text)
+
+
+def _raw_leaves(dtype: T.DataType) -> T.DataType:
+    """The document schema with string and double fields as raw JSON values.
+
+    Spark's reader would take a number for a string field as its text, and the
+    string "NaN" for a double field as a number.
+    """
     if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, _raw_strings(f.dataType)) for f in dtype.fields])
+        return T.StructType([T.StructField(f.name, _raw_leaves(f.dataType)) for f in dtype.fields])
     if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_raw_strings(dtype.elementType))
-    return T.VariantType() if isinstance(dtype, T.StringType) else dtype
+        return T.ArrayType(_raw_leaves(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, (T.StringType, T.DoubleType)) else dtype
 
 
-_STRICT_PARSE_SCHEMA = T.StructType(
-    _raw_strings(RSVP_SCHEMA).fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+_RAW_SCHEMA = T.StructType(_raw_leaves(RSVP_SCHEMA).fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def _typed_strings(value: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
-    """Typed value of a raw-string document, and tests that flag a non-string."""
+def _typed_leaves(value: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
+    """Typed value of a document with raw leaves, and tests that flag a leaf of another type."""
     if isinstance(dtype, T.StructType):
-        parts = [_typed_strings(value[f.name], f.dataType) for f in dtype.fields]
+        parts = [_typed_leaves(value[f.name], f.dataType) for f in dtype.fields]
         typed = F.when(value.isNotNull(),
                        F.struct(*[p[0].alias(f.name) for p, f in zip(parts, dtype.fields)]))
         return typed, [bad for p in parts for bad in p[1]]
     if isinstance(dtype, T.ArrayType):
         def element_bad(x: Column) -> Column:
-            return reduce(lambda a, b: a | b, _typed_strings(x, dtype.elementType)[1])
-        typed = F.transform(value, lambda x: _typed_strings(x, dtype.elementType)[0])
+            return reduce(lambda a, b: a | b, _typed_leaves(x, dtype.elementType)[1])
+        typed = F.transform(value, lambda x: _typed_leaves(x, dtype.elementType)[0])
         return typed, [F.coalesce(F.exists(value, element_bad), F.lit(False))]
-    if isinstance(dtype, T.StringType):
-        not_string = ~F.schema_of_variant(value).isin("STRING", "VOID")
-        return F.variant_get(value, "$", "string"), [F.coalesce(not_string, F.lit(False))]
+    if isinstance(dtype, (T.StringType, T.DoubleType)):
+        right = "^(STRING|VOID)$" if isinstance(dtype, T.StringType) else r"^(BIGINT|DOUBLE|DECIMAL.*|VOID)$"
+        other = ~F.schema_of_variant(value).rlike(right)
+        return F.try_variant_get(value, "$", dtype.simpleString()), [F.coalesce(other, F.lit(False))]
     return value, []
 
 
-def parse_documents(df: DataFrame, text: Column | str = "value", *,
-                    strict_strings: bool = False) -> DataFrame:
+def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
     """Add ``corrupt`` (boolean) and ``doc`` (the typed document, null when corrupt).
 
     ``text`` may be binary (log values) or a string (feed lines).  Bytes that
-    are not valid UTF-8 are corrupt rather than silently repaired.
-
-    Spark's JSON reader takes a number or boolean given for a string field as
-    its text; ``strict_strings=True`` reads string fields as raw JSON values
-    first and marks such records corrupt, and also rejects text after the
-    first JSON object, at about three times the decoding cost.  The default
-    mode does not detect trailing text.
+    are not valid UTF-8 are corrupt rather than silently repaired, and so is
+    text that holds more than one value or isn't standard JSON.
 
     The document is decoded inside a generator (one output row per input
     row).  Filters on the decoded fields then stay above it: pushed into a
@@ -107,23 +123,16 @@ def parse_documents(df: DataFrame, text: Column | str = "value", *,
     """
     raw = F.col(text) if isinstance(text, str) else text
     as_string = raw.cast("string")
-    schema = _STRICT_PARSE_SCHEMA if strict_strings else RSVP_PARSE_SCHEMA
-    parsed = F.when(F.is_valid_utf8(as_string), F.from_json(as_string, schema, _JSON_OPTIONS))
+    parsed = F.when(F.is_valid_utf8(as_string) & one_json_value(as_string),
+                    F.from_json(as_string, _RAW_SCHEMA, _JSON_OPTIONS))
     keep = [c for c in df.columns if not (isinstance(text, str) and c == text)]
-    carried = [F.struct(parsed.alias("_parsed"), as_string.alias("_text"))] if strict_strings \
-        else [F.struct(parsed.alias("_parsed"))]
-    decoded = df.select(*keep, F.inline(F.array(*carried)))
-    corrupt = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-    document = F.col("_parsed").dropFields(CORRUPT_FIELD)
-    if strict_strings:
-        document, not_strings = _typed_strings(document, RSVP_SCHEMA)
-        # Exactly one JSON value: wrapped in brackets it must be a one-element array.
-        one_value = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
-        corrupt = corrupt | reduce(lambda a, b: a | b, not_strings) | ~F.coalesce(one_value, F.lit(False))
-    return (decoded
-            .withColumn("corrupt", corrupt)
+    decoded = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    document, other_types = _typed_leaves(F.col("_parsed").dropFields(CORRUPT_FIELD), RSVP_SCHEMA)
+    corrupt = (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
+               | reduce(lambda a, b: a | b, other_types))
+    return (decoded.withColumn("corrupt", corrupt)
             .withColumn(DOC, F.when(~F.col("corrupt"), document))
-            .drop("_parsed", "_text"))
+            .drop("_parsed"))
 
 
 def field(path: str) -> Column:

@@ -19,7 +19,10 @@ LAST_ORDER = ["timestamp", "partition", "offset"]
 
 
 def current_replies(log: DataFrame) -> DataFrame:
-    """``(rsvp_id, event_id, response)`` from each RSVP's last archivable record.
+    """``(rsvp_id, event_id, response)`` from each RSVP's last archivable reply.
+
+    Replies are ordered by the time they were changed, so that an old one that
+    is sent again doesn't undo a newer one; log time and position break ties.
 
     Keyed by ``rsvp_id``: a two-phase ``max_by`` keeps one candidate per RSVP
     and task, so repeated messages collapse before the shuffle.
@@ -29,7 +32,7 @@ def current_replies(log: DataFrame) -> DataFrame:
             .select(field("rsvp_id").alias("rsvp_id"),
                     F.struct(field("event.event_id").alias("event_id"),
                              field("response").alias("response")).alias("reply"),
-                    F.struct(*[F.col(c) for c in LAST_ORDER]).alias("order")))
+                    F.struct(field("mtime").alias("mtime"), *[F.col(c) for c in LAST_ORDER]).alias("order")))
     return (rows.groupBy("rsvp_id").agg(F.max_by("reply", "order").alias("reply"))
             .select("rsvp_id", "reply.event_id", "reply.response"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.time import HOUR_MS
+from rsvpflow.functions.time import HOUR_MS, in_timestamp_range
 from rsvpflow.operators.aggregates import top_term_by_key
 from rsvpflow.operators.filters import filter_country, filter_has_topics
 from rsvpflow.plans.reports import (COUNTRY_HOURS, STATE_HOURS, STATE_REPORT_COUNTRY,
@@ -39,7 +39,8 @@ def _as_timestamp(hour_index: Column) -> Column:
 
 
 def report_rows_with_topics(archive: DataFrame) -> DataFrame:
-    return _hour_parts(filter_has_topics(report_rows(archive), "group_topics"))
+    rows = report_rows(archive).where(in_timestamp_range(F.col("t")))
+    return _hour_parts(filter_has_topics(rows, "group_topics"))
 
 
 def events_per_country_hourly_of(archive: DataFrame, hours: int = COUNTRY_HOURS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.dimensions import sized_broadcast
+from rsvpflow.operators.parse import is_json_object
 from rsvpflow.sources.log import read_log
 
 # Offsets per block when scanning a partition in order.  A window never holds
@@ -80,7 +81,7 @@ def repeated_messages_of(log: DataFrame) -> DataFrame:
               .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") >= 2))
     text = F.col("value").cast("string")
-    rsvp_id = F.when(F.is_valid_utf8(text), F.from_json(text, "rsvp_id bigint")["rsvp_id"])
+    rsvp_id = F.when(F.is_valid_utf8(text) & is_json_object(text), F.from_json(text, "rsvp_id bigint")["rsvp_id"])
     return groups.select(F.col("_first.partition").alias("first_partition"),
                          F.col("_first.offset").alias("first_offset"),
                          "copies", rsvp_id.alias("rsvp_id"))

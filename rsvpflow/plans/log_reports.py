@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from rsvpflow.operators.parse import archivable, field
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.plans.report_jobs import stored_documents
 from rsvpflow.plans.reports import (COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS, country_counts,
-                                    report_documents, window_rows)
+                                    report_documents, window_rows, within_days)
 from rsvpflow.functions.text import topic_names
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table
@@ -49,7 +50,11 @@ def run_reports_from_log(spark: SparkSession, folder: str, as_of: datetime | str
     hours = max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS)
     rows = log_archive_rows(read_log(spark, folder), as_of, hours)
     out = output_folder or new_run_folder(spark, "log-reports")
-    write_reports(report_documents(rows, as_of), out)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_reports(report_documents(rows, as_of), out)
+    finally:
+        rows.unpersist()
     return stored_documents(spark, out)
 
 
@@ -69,7 +74,7 @@ def events_per_country_all_history(spark: SparkSession, folder: str,
 
     Archive rows and log rows are added together, never deduplicated.
     """
-    archive = read_table(spark, folder, "rsvp_archive").select(
+    archive = within_days(read_table(spark, folder, "rsvp_archive"), *report_bounds(as_of, COUNTRY_HOURS)).select(
         "event_id", "group_name", "group_country", "group_state", "group_topics",
         F.col("ingest_ms").try_cast("bigint").alias("ingest_ms"))
     from_log = log_archive_rows(read_log(spark, folder), as_of, COUNTRY_HOURS)

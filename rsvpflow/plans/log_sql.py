@@ -307,7 +307,7 @@ EVENT_ATTENDANCE_SQL = LOG_CLASSIFIED_CTE + """, latest AS (
     SELECT rsvp_id, event_id, response FROM log_rows
     WHERE archivable AND rsvp_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY rsvp_id
-                               ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+                               ORDER BY mtime DESC NULLS LAST, ts DESC, "partition" DESC, "offset" DESC) = 1
 )
 SELECT event_id, count(*) AS rsvps, count(*) FILTER (WHERE response = 'yes') AS yes,
        count(*) FILTER (WHERE response = 'no') AS no

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.time import report_bounds, to_epoch_ms
 from rsvpflow.operators.filters import filter_time_window
 from rsvpflow.plans.reports import (ARCHIVE_AS_OF, COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS,
-                                    report_documents, report_rows)
+                                    report_documents, report_rows, within_days)
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.reports_io import read_reports, write_reports
@@ -29,7 +29,7 @@ def store_reports(archive: DataFrame, output_folder: str,
     """
     hours = max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS)
     start, end = report_bounds(as_of, hours)
-    rows = filter_time_window(report_rows(archive), "t", to_epoch_ms(start), to_epoch_ms(end))
+    rows = filter_time_window(report_rows(within_days(archive, start, end)), "t", to_epoch_ms(start), to_epoch_ms(end))
     sliced = rows.withColumn("ingest_ms", F.col("t")).drop("t").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_reports(report_documents(sliced, as_of), output_folder)

@@ -49,6 +49,13 @@ def report_rows(archive: DataFrame) -> DataFrame:
             .where(F.col("t").isNotNull()))
 
 
+def within_days(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The archive without days outside the window, where it is partitioned by ``ingest_date``."""
+    if "ingest_date" not in archive.columns:
+        return archive
+    return archive.where(F.col("ingest_date").between(F.lit(start.date()), F.lit(end.date())))
+
+
 def window_rows(archive: DataFrame, as_of: datetime | str, hours: int) -> DataFrame:
     """Rows inside the report window that carry topics.
 
@@ -56,9 +63,7 @@ def window_rows(archive: DataFrame, as_of: datetime | str, hours: int) -> DataFr
     it) is pruned to the days the window touches before any file is read.
     """
     start, end = report_bounds(as_of, hours)
-    if "ingest_date" in archive.columns:
-        archive = archive.where(F.col("ingest_date").between(F.lit(start.date()), F.lit(end.date())))
-    rows = filter_time_window(report_rows(archive), "t", to_epoch_ms(start), to_epoch_ms(end))
+    rows = filter_time_window(report_rows(within_days(archive, start, end)), "t", to_epoch_ms(start), to_epoch_ms(end))
     return filter_has_topics(rows, "group_topics")
 
 

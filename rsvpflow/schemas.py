@@ -51,10 +51,6 @@ RSVP_SCHEMA = T.StructType([
     ])),
 ])
 
-# The document schema plus the corrupt-record field used while parsing.
-RSVP_PARSE_SCHEMA = T.StructType(
-    RSVP_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
 # The message log as a Kafka source exposes it.
 LOG_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),

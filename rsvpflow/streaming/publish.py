@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rsvpflow.operators.parse import is_json_object
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.log import to_log_records
@@ -24,10 +25,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, published, value)`` for every non-blank line."""
     text = F.rtrim(F.col("line"), F.lit(WHITESPACE))
     kept = lines.where(F.length(F.btrim(F.col("line"), F.lit(WHITESPACE))) > 0)
-    # One JSON object and nothing after it: wrapped in brackets, the line must
-    # be a one-element array.
-    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    is_object = F.json_object_keys(text).isNotNull() & single
+    is_object = is_json_object(text)
     return kept.select("file_name", "line_no", is_object.alias("published"),
                        F.when(is_object, text).alias("value"))
 
@@ -55,7 +53,7 @@ def feed_to_log(spark: SparkSession, folder: str, sink: str | None = None,
     Lines that are not one JSON object go to ``quarantine`` with their file and
     line number.
     """
-    classified = classify_lines(read_table(spark, folder, "feed_lines"))
+    classified = classify_lines(read_table(spark, folder, "feed_lines")).persist()
     run = new_run_folder(spark, "feed-log") if sink is None or quarantine is None else None
     publish(classified, sink or f"{run}/log")
     (classified.where(~F.col("published")).select("file_name", "line_no")

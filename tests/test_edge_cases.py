@@ -127,3 +127,17 @@ def test_lookup_by_a_table_of_keys(spark, rows):
     got = sorted(r.event_id for r in lookups.event_details_of(events, keys).collect())
     assert got == ["e1", "e2"]
     assert lookups.event_details_of(events, "nope").count() == 0
+
+
+def test_times_outside_the_calendar_are_null_and_in_no_report(spark):
+    from rsvpflow.plans.backfill import (events_per_country_hourly_of, top_topic_by_country_hourly_of,
+                                         us_groups_by_state_hourly_of)
+    from rsvpflow.plans.ingest import type_archive
+    # made-up rows; the first time is in nanoseconds
+    archive = spark.createDataFrame([("e1", "Trail", "us", "OR", "Hiking", "1778500000000000000"),
+                                     ("e2", "Trail", "us", "OR", "Hiking", "1778500000000")],
+                                    "event_id string, group_name string, group_country string, group_state string, "
+                                    "group_topics string, ingest_ms string")
+    assert [r.ingest_ts is None for r in type_archive(archive).orderBy("event_id").collect()] == [True, False]
+    for report in (events_per_country_hourly_of, top_topic_by_country_hourly_of, us_groups_by_state_hourly_of):
+        assert {r.window_end.year for r in report(archive).collect()} == {2026}

@@ -119,16 +119,30 @@ def test_archive_csv_round_trip(spark, scratch_dir):
     assert back.where(F.col("event_id") == "e1").count() == 1
 
 
-def test_strict_mode_rejects_non_strings_in_string_fields(spark):
-    from rsvpflow.operators.parse import parse_documents
-    values = [json.dumps(GOOD), with_changes(event__event_id=7), with_changes(group__group_name=True),
-              with_changes(group__group_topics=[{"topic_name": 5}]), with_changes(response=None),
-              json.dumps(GOOD) + " trailing", json.dumps(GOOD) + " " + json.dumps(GOOD),
-              json.dumps(GOOD) + "\r\n"]
+# Made-up values that are not one standard JSON object of the document schema.
+NOT_DOCUMENTS = [
+    with_changes(event__event_id=7), with_changes(group__group_name=True), with_changes(group__group_name={"a": 1}),
+    with_changes(group__group_topics=[{"topic_name": 5}]), with_changes(group__group_lat="NaN"),
+]
+NOT_ONE_OBJECT = [
+    json.dumps(GOOD) + " trailing", json.dumps(GOOD) + " " + json.dumps(GOOD), json.dumps(GOOD) + "] junk",
+    "{'response': 'yes'}", '{"mtime": NaN}', '{"response": "a\tb"}', "[1]", json.dumps(GOOD)[:30],
+]
+
+
+def test_values_that_are_not_one_document_are_corrupt(spark):
+    good = [json.dumps(GOOD), with_changes(response=None), json.dumps(GOOD) + "\r\n", with_changes(group__group_lat=3)]
+    values = good + NOT_DOCUMENTS + NOT_ONE_OBJECT
     log = log_frame(spark, [(0, i, ts("12:00:00"), v) for i, v in enumerate(values)])
-    lenient = [r.corrupt for r in parse_documents(log, "value").orderBy("offset").collect()]
-    strict = parse_documents(log, "value", strict_strings=True).orderBy("offset").collect()
-    assert lenient == [False] * 8
-    assert [r.corrupt for r in strict] == [False, True, True, True, False, True, True, False]
-    assert strict[0].doc.group.group_topics[0].topic_name == "Hiking"
-    assert strict[4].doc.response is None and strict[0].doc.event.event_id == "e1"
+    rows = typed_rsvps(log).orderBy("offset").collect()
+    assert [r.corrupt for r in rows] == [False] * len(good) + [True] * (len(values) - len(good))
+    assert rows[0].topic_names[0] == "Hiking" and rows[1].response is None
+
+
+def test_only_single_json_objects_are_published(spark):
+    values = NOT_DOCUMENTS + NOT_ONE_OBJECT
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)],
+                                  "file_name string, line_no bigint, line string")
+    published = [r.published for r in classify_lines(lines).orderBy("line_no").collect()]
+    assert published == [True] * len(NOT_DOCUMENTS) + [False] * len(NOT_ONE_OBJECT)
+    assert all(r.corrupt for r in feed_documents(lines).collect())
