@@ -57,8 +57,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     paths = nodes.join(replied, ["tree", "message"], "left_anti").select(
         "tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("above"))
     climb = stored(nodes.where("parent is not null"), "climb")
+    longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     step = 1
-    while not climb.isEmpty() and step < 2**40:
+    while step < longest and not climb.isEmpty():
         # every path so far reaches step - 1 messages up; the same again from there on
         higher = paths.join(climb, ["tree", "message"]).select(
             "tree", "leaf", F.col("parent").alias("message"), (F.col("above") + step).alias("above"))

@@ -24,7 +24,7 @@ from rsvpflow.llm.words import split_words, text_slices
 
 CAPACITY = 2048
 # Words whose ids a Python worker remembers at a time.
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_AT_ONCE = 20_000
 # Parts into which the pieces of one length are dealt, so that a common length is ranked by many tasks.
 _PARTS = 64
