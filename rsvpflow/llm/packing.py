@@ -127,36 +127,36 @@ def _complement(left: np.ndarray, gap: int, parts: int) -> tuple[int, ...] | Non
     return None
 
 
-def fill_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Ways to fill sequences, each as its lengths and how often it is used.
+Patterns = list[tuple[tuple[int, ...], int]]
 
-    From the longest length down, the gap that a piece leaves is filled exactly
-    by one, two or three available lengths while there are such; each use takes
-    as many as the counts allow.  Lengths without an exact complement are then
-    filled best-fit: the longest available piece that fits, again and again.
-    """
-    left = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    patterns = []
 
-    def use(lengths: tuple[int, ...]) -> None:
-        times = min(int(left[length]) // lengths.count(length) for length in set(lengths))
-        for length in lengths:
-            left[length] -= times
-        patterns.append((lengths, times))
+def _use(left: np.ndarray, lengths: list[int], patterns: Patterns) -> None:
+    """Fill as many sequences with these lengths as there are pieces for."""
+    times = min(int(left[length]) // lengths.count(length) for length in set(lengths))
+    for length in lengths:
+        left[length] -= times
+    patterns.append((tuple(lengths), times))
+
 
-    postponed = np.zeros_like(left)
+def _exact_patterns(left: np.ndarray, capacity: int) -> tuple[Patterns, np.ndarray]:
+    """Sequences that up to four pieces fill exactly, and how many pieces of each length remain."""
+    patterns: Patterns = []
+    remaining = np.zeros_like(left)
     for length in range(capacity, 0, -1):
         while left[length] > 0:
             left[length] -= 1
             rest = () if length == capacity else _complement(left, capacity - length, 3)
             left[length] += 1
             if rest is None:
-                postponed[length], left[length] = left[length], 0
+                remaining[length], left[length] = left[length], 0
             else:
-                use((length, *rest))
-    left = postponed
+                _use(left, [length, *rest], patterns)
+    return patterns, remaining
+
+
+def _best_fit_patterns(left: np.ndarray, capacity: int) -> Patterns:
+    """From the longest piece down, fill each gap with the longest piece that fits."""
+    patterns: Patterns = []
     for length in range(capacity, 0, -1):
         while left[length] > 0:
             lengths, gap = [length], capacity - length
@@ -166,10 +166,27 @@ def fill_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> list[tupl
                 left[fits[-1]] -= 1
                 gap -= lengths[-1]
             np.add.at(left, lengths, 1)
-            use(tuple(lengths))
+            _use(left, lengths, patterns)
     return patterns
 
 
+def fill_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> Patterns:
+    """Ways to fill sequences, each as its lengths and how often it is used.
+
+    From the longest length down, the gap that a piece leaves is filled exactly
+    by one, two or three available lengths while there are such; each use takes
+    as many as the counts allow.  The remaining pieces are packed best-fit.
+    Where best-fit alone needs fewer sequences, as it may with few lengths, its
+    patterns are taken.
+    """
+    left = np.zeros(capacity + 1, np.int64)
+    for length, count in counts.items():
+        left[length] = count
+    exact, remaining = _exact_patterns(left.copy(), capacity)
+    return min(exact + _best_fit_patterns(remaining, capacity), _best_fit_patterns(left, capacity),
+               key=lambda patterns: sum(times for _, times in patterns))
+
+
 def _placements(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each length, ranges of ranks with the first sequence and the offset they go to."""
     used: dict[int, int] = {}
