@@ -19,6 +19,13 @@ from rsvpflow.sources.reports_io import read_reports, write_reports
 REPORT_NAMES = ("query1", "query2", "query3")
 
 
+def widest_window(archive: DataFrame, as_of: datetime | str) -> DataFrame:
+    """The archive rows that any of the three reports may count."""
+    start, end = report_bounds(as_of, max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS))
+    rows = filter_time_window(report_rows(within_days(archive, start, end)), "t", to_epoch_ms(start), to_epoch_ms(end))
+    return rows.withColumn("ingest_ms", F.col("t")).drop("t")
+
+
 def store_reports(archive: DataFrame, output_folder: str,
                   as_of: datetime | str = ARCHIVE_AS_OF) -> None:
     """Compute the three reports and overwrite ``query1/`` .. ``query3/``.
@@ -27,10 +34,7 @@ def store_reports(archive: DataFrame, output_folder: str,
     on disk past memory) while the three reports read it, instead of
     scanning the archive three times.
     """
-    hours = max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS)
-    start, end = report_bounds(as_of, hours)
-    rows = filter_time_window(report_rows(within_days(archive, start, end)), "t", to_epoch_ms(start), to_epoch_ms(end))
-    sliced = rows.withColumn("ingest_ms", F.col("t")).drop("t").persist(StorageLevel.MEMORY_AND_DISK)
+    sliced = widest_window(archive, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_reports(report_documents(sliced, as_of), output_folder)
     finally:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rsvpflow.plans import ingest, log_reports, lookups, reports, serving
+from rsvpflow.plans.report_jobs import widest_window
 from tests.conftest import data_root
 
 
@@ -71,6 +72,8 @@ def test_partitioned_archive_is_pruned_to_the_window_days(spark, folder, scratch
     text = formatted(df)
     assert "PartitionFilters: [isnotnull(ingest_date" in text and "2026-05-10" in text
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, reports.events_per_country_of(archive).collect()))
+    stored = formatted(widest_window(partitioned, reports.ARCHIVE_AS_OF))
+    assert "PartitionFilters: [isnotnull(ingest_date" in stored and "2026-05-10" in stored
 
 
 def test_dictionary_past_the_bound_is_not_broadcast(spark, folder):
