@@ -85,6 +85,20 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np
     return (word_hashes(dictionary)[codes] if len(dictionary) else np.empty(0, np.uint64)), bounds, dictionary, codes
 
 
+def _own_names(names: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names to shuffle by, and which of them are known to occur again.
+
+    A name met several times here needs no other rows to show that.  Its first
+    row keeps the name, for the sake of other slices; the rest get random names,
+    so that a frequent passage is spread over all tasks.
+    """
+    _, first, kind, rows = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    rest = np.ones(len(names), bool)
+    rest[first] = False
+    spread = mixed(names + mixed(np.arange(1, len(names) + 1, dtype=np.uint64)))
+    return np.where(rest, spread, names), (rows[kind] > 1) | (runs > 1)
+
+
 def _find_representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in text_slices(batch, "text", _SLICE_BYTES):
@@ -97,10 +111,11 @@ def _find_representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             new[1:] = (names[1:] != names[:-1]) | (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
             starts = np.flatnonzero(new)
             runs = np.diff(np.append(starts, len(at)))
+            names, again = _own_names(names[starts], runs)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names[starts].view(np.int64)), part.column("doc_id").take(pa.array(row[starts])),
-                 pa.array(at[starts].astype(np.int32)), pa.array(runs.astype(np.int32))],
-                names=["name", "doc_id", "at", "run"])
+                [pa.array(names.view(np.int64)), part.column("doc_id").take(pa.array(row[starts])),
+                 pa.array(at[starts].astype(np.int32)), pa.array(runs.astype(np.int32)), pa.array(again)],
+                names=["name", "doc_id", "at", "run", "again"])
 
 
 def _passages(words: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,9 +177,9 @@ def without_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.where("doc_id is not null").mapInArrow(
-        _find_representatives, "name long, doc_id long, at int, run int").repartition("name")
-    again = found.groupBy("name").agg(F.count("*").alias("rows"), F.max("run").alias("longest")) \
-        .where("rows > 1 or longest > 1").select("name")
+        _find_representatives, "name long, doc_id long, at int, run int, again boolean").repartition("name")
+    again = found.groupBy("name").agg(F.count("*").alias("rows"), F.max("again").alias("known")) \
+        .where("rows > 1 or known").select("name")
     spots = found.join(again, "name").groupBy("doc_id").agg(
         F.collect_set((F.shiftleft(F.col("at").cast("long"), 32) + F.col("run"))).alias("spots"))
     marked = docs.join(spots, "doc_id", "left")
