@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ MARGIN, SYMBOL = 3, 4
 _CONTEXT = SYMBOL + 2 * MARGIN
 _CHOICE = PASSAGE - _CONTEXT + 1
 _SLICE_BYTES = 4 << 20
+_SPACE = pa.scalar(" ", pa.large_string())
 _NEVER = np.uint64(2**64 - 1)
 
 
@@ -148,7 +150,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in text_slices(batch, "text", _SLICE_BYTES):
             words, bounds, dictionary, codes = _hashed_words(texts)
-            removed, kept_texts = [], []
+            masks = []
             for row, (spots, firsts) in enumerate(zip(part.column("spots"), part.column("firsts"))):
                 own = slice(bounds[row], bounds[row + 1])
                 covered = np.zeros(bounds[row + 1] - bounds[row] + 1, np.int32)
@@ -157,12 +159,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     again = at[~np.isin(at, np.asarray(firsts.values))] if firsts.is_valid else at
                     covered[again] += 1
                     np.add.at(covered, again + PASSAGE, -1)
-                kept = np.cumsum(covered[:-1]) == 0
-                removed.append(int(len(kept) - kept.sum()))
-                kept_texts.append(" ".join(dictionary.take(pa.array(codes[own][kept])).to_pylist()))
+                masks.append(np.cumsum(covered[:-1]) == 0)
+            ends = np.cumsum([0, *(mask.sum() for mask in masks)])
+            kept = pa.LargeListArray.from_arrays(pa.array(ends), dictionary.take(pa.array(codes[np.concatenate(masks)])))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()),
-                 pa.array(kept_texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+                [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(bounds) - np.diff(ends)),
+                 pc.binary_join(kept, _SPACE).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
 
 def without_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFrame:
@@ -202,13 +204,13 @@ def _with_untouched(marked: DataFrame, digest: bool) -> DataFrame:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch, "text", _SLICE_BYTES):
-                codes, bounds, dictionary = split_words(texts)
-                words = np.array(dictionary.to_pylist(), object)
                 spots = part.column("spots")
-                result = [text.as_py() if spot.is_valid else " ".join(words[codes[a:b]])
-                          for text, spot, a, b in zip(texts, spots, bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(result, pa.string()),
-                                                  spots], names=["doc_id", "n_words", "text", "spots"])
+                trimmed = pc.ascii_trim_whitespace(texts)
+                words = pc.ascii_split_whitespace(trimmed)
+                counts = pc.if_else(pc.equal(trimmed, ""), 0, pc.list_value_length(words)).cast(pa.int64())
+                result = pc.if_else(spots.is_valid(), texts, pc.binary_join(words, _SPACE)).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, result, spots],
+                                                 names=["doc_id", "n_words", "text", "spots"])
 
     rows = marked.select("doc_id", "text", "spots").mapInArrow(
         finish, "doc_id long, n_words long, text string, spots array<long>")
