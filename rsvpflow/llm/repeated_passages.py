@@ -178,8 +178,8 @@ def without_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFram
     stay whole.  Rows that repeat an id are one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = docs.where("doc_id is not null").mapInArrow(
-        _find_representatives, "name long, doc_id long, at int, run int, again boolean").repartition("name")
+    found = stored(docs.where("doc_id is not null").mapInArrow(
+        _find_representatives, "name long, doc_id long, at int, run int, again boolean"), "passage-names")
     again = found.groupBy("name").agg(F.count("*").alias("rows"), F.max("again").alias("known")) \
         .where("rows > 1 or known").select("name")
     spots = found.join(again, "name").groupBy("doc_id").agg(
