@@ -22,7 +22,8 @@ def _stream_archive(args: argparse.Namespace) -> None:
     from rsvpflow.sources.log import read_log_stream
     from rsvpflow.streaming.archive import start_archive_stream
     spark = build_session("rsvpflow-archive")
-    source = read_log_stream(spark, args.log, fmt=args.log_format, starting="earliest")
+    source = read_log_stream(spark, args.log, fmt=args.log_format, starting="earliest",
+                             options=dict(args.option))
     base = args.archive.rstrip("/")
     query = start_archive_stream(source, args.archive, base + "_rejects", args.checkpoint,
                                  processing_time=None if args.once else args.every,
@@ -36,7 +37,8 @@ def _stream_tables(args: argparse.Namespace) -> None:
                                            start_tables_stream)
     spark = build_session("rsvpflow-tables", rocksdb_state=True)
     tables = ServingTables(spark, args.tables, prior_tables(spark, args.prior))
-    source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting)
+    source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting,
+                             options=dict(args.option))
     if args.starting == "latest" and args.log_format != "kafka":
         from rsvpflow.sources.log import after_positions, fixed_start_positions
         landed = spark.read.format(args.log_format).load(args.log)
@@ -61,6 +63,23 @@ def _stream_tables(args: argparse.Namespace) -> None:
         tables.release()
 
 
+def _publish_feed(args: argparse.Namespace) -> None:
+    from rsvpflow.sources.feed import read_feed_stream
+    from rsvpflow.streaming.publish import start_feed_publisher
+    spark = build_session("rsvpflow-publish")
+    run_to_end(start_feed_publisher(read_feed_stream(spark, args.feed), args.log, args.checkpoint,
+                                    fmt=args.log_format, options=dict(args.option),
+                                    quarantine=args.quarantine,
+                                    processing_time=None if args.once else args.every))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"expected key=value, not {text!r}")
+    return key, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rsvpflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -73,17 +92,24 @@ def main(argv: list[str] | None = None) -> None:
     p.set_defaults(run=_run_reports)
 
     for name, fn, help_text in [("stream-archive", _stream_archive, "log -> flattened archive"),
-                                ("stream-tables", _stream_tables, "log -> serving tables")]:
+                                ("stream-tables", _stream_tables, "log -> serving tables"),
+                                ("publish-feed", _publish_feed, "landed feed files -> log")]:
         p = sub.add_parser(name, help=help_text)
+        if name == "publish-feed":
+            p.add_argument("feed", help="folder of landed feed files")
+            p.add_argument("--quarantine", help="folder for lines that are not one JSON object")
         p.add_argument("log", help="Kafka topic, or landed log path")
         if name == "stream-tables":
             p.add_argument("prior", help="folder with prior_events, prior_groups, prior_cities")
             p.add_argument("tables", help="folder receiving the maintained tables")
             p.add_argument("--starting", choices=["earliest", "latest"], default="latest")
-        else:
+        elif name == "stream-archive":
             p.add_argument("archive", help="archive folder")
         p.add_argument("checkpoint", help="checkpoint folder (shared storage)")
         p.add_argument("--log-format", default="parquet", help="kafka, parquet, ...")
+        p.add_argument("--option", action="append", type=_setting, default=[], metavar="KEY=VALUE",
+                       help="setting of the log's source or sink, such as "
+                            "kafka.bootstrap.servers=host:9092; may be repeated")
         p.add_argument("--every", default="30 seconds", help="micro-batch interval")
         p.add_argument("--once", action="store_true",
                        help="process what the log holds now, then stop (for schedulers)")

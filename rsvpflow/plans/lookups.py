@@ -3,10 +3,16 @@
 Each lookup takes one key (matched exactly, case- and accent-sensitive; quotes
 and apostrophes are ordinary characters) or a DataFrame of keys, which is how
 they are used in bulk: a semi join instead of one query per key.
+
+With ``tables``, the folder in which a run of the tables stream left its served
+tables, a lookup reads the stored table and its key reaches the scan.  Without
+it, the table is computed from the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +44,15 @@ def lookup_rows(table: DataFrame, column: str, keys: DataFrame | object) -> Data
     return table.where(F.col(column) == F.lit(keys))
 
 
-def all_countries(spark: SparkSession, folder: str) -> DataFrame:
+def _table(spark: SparkSession, folder: str, tables: str | None, name: str,
+           compute: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The serving table ``name`` stored below ``tables``, else computed from the folder's log."""
+    return spark.read.parquet(f"{tables}/{name}") if tables else compute(spark, folder)
+
+
+def all_countries(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Every country code that has at least one city in the cities table."""
-    return distinct_keys(merged_cities(spark, folder), "country")
+    return distinct_keys(_table(spark, folder, tables, "cities_by_country", merged_cities), "country")
 
 
 def cities_in(cities: DataFrame, country: str | DataFrame) -> DataFrame:
@@ -48,9 +60,9 @@ def cities_in(cities: DataFrame, country: str | DataFrame) -> DataFrame:
 
 
 def cities_in_country(spark: SparkSession, folder: str,
-                      country: str | DataFrame = DEFAULT_COUNTRY) -> DataFrame:
+                      country: str | DataFrame = DEFAULT_COUNTRY, tables: str | None = None) -> DataFrame:
     """The cities of one country (or of a table of countries)."""
-    return cities_in(merged_cities(spark, folder), country)
+    return cities_in(_table(spark, folder, tables, "cities_by_country", merged_cities), country)
 
 
 def event_details_of(events: DataFrame, event_id: str | DataFrame) -> DataFrame:
@@ -60,21 +72,23 @@ def event_details_of(events: DataFrame, event_id: str | DataFrame) -> DataFrame:
 
 
 def event_details(spark: SparkSession, folder: str,
-                  event_id: str | DataFrame = DEFAULT_EVENT_ID) -> DataFrame:
+                  event_id: str | DataFrame = DEFAULT_EVENT_ID, tables: str | None = None) -> DataFrame:
     """Name, time, group, city, country and topics of one event (or a table of ids)."""
-    return event_details_of(merged_events(spark, folder), event_id)
+    return event_details_of(_table(spark, folder, tables, "events_by_id", merged_events), event_id)
 
 
 def groups_in_city(spark: SparkSession, folder: str,
-                   city: str | DataFrame = DEFAULT_CITY) -> DataFrame:
+                   city: str | DataFrame = DEFAULT_CITY, tables: str | None = None) -> DataFrame:
     """The groups stored for a city name (same-named cities are not told apart)."""
-    return lookup_rows(merged_groups(spark, folder), "city", city).select("city", "group_name", "group_id")
+    groups = _table(spark, folder, tables, "groups_by_city", merged_groups)
+    return lookup_rows(groups, "city", city).select("city", "group_name", "group_id")
 
 
 def events_of_group(spark: SparkSession, folder: str,
-                    group_id: int | DataFrame = DEFAULT_GROUP_ID) -> DataFrame:
+                    group_id: int | DataFrame = DEFAULT_GROUP_ID, tables: str | None = None) -> DataFrame:
     """All stored events of one group (or of a table of group ids)."""
-    found = lookup_rows(events_by_group(spark, folder), "group_id", group_id)
+    events = _table(spark, folder, tables, "events_by_group", events_by_group)
+    found = lookup_rows(events, "group_id", group_id)
     extra = ["group_id"] if isinstance(group_id, DataFrame) else []
     return found.select(*extra, "event_id", *DETAIL_COLUMNS)
 

@@ -47,9 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, written intermediate tables and job outputs that
     have no explicit location go below it.  On a cluster this must be shared
-    storage (HDFS, S3, ...), never a machine-local folder.  When the session
+    storage (HDFS, S3, ...), never a machine-local folder.  When a local session
     names none, a folder below the SQL warehouse is used and registered as
-    the checkpoint folder.
+    the checkpoint folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -60,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except (PySparkNotImplementedError, AttributeError):
             context = None
     if not root:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_rsvpflow_checkpoints"
         if context is not None:

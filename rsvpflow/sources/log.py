@@ -18,6 +18,9 @@ from rsvpflow.session import scan_parallelism
 from rsvpflow.sources.catalog import read_table
 
 LOG_TOPIC = "all_events"
+# What one micro-batch takes at most, so that a backlog is spread over several.
+BATCH_BYTES = 64 << 30
+BATCH_RECORDS = 100_000_000
 LOG_COLUMNS = ["value", "topic", "partition", "offset", "timestamp"]
 
 
@@ -37,6 +40,9 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     ``source`` with the log's columns; where a file stream cannot start at the
     latest position, use :func:`from_position` on the records instead.
 
+    A micro-batch takes at most ``BATCH_RECORDS`` Kafka records, or ``BATCH_BYTES``
+    of landed files, unless ``options`` or ``max_files_per_trigger`` say otherwise.
+
     ``spread`` hash-partitions every micro-batch on its log position into that
     many partitions before decoding, for sources whose splits are too few to
     use the cluster (see :func:`landed_log_spread`).
@@ -44,6 +50,7 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("subscribe", source)
+                  .option("maxOffsetsPerTrigger", str(BATCH_RECORDS))
                   .option("startingOffsets", starting))
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
@@ -52,6 +59,8 @@ def read_log_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        elif not {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(options or {}):
+            reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         stream = reader.load(source)

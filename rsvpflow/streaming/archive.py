@@ -22,7 +22,7 @@ from rsvpflow.session import new_run_folder
 from rsvpflow.sources.archive_csv import write_archive_csv
 from rsvpflow.sources.catalog import table_stream_path
 from rsvpflow.sources.log import read_log_stream
-from rsvpflow.streaming.sinks import read_folder, run_to_end, write_batch
+from rsvpflow.streaming.sinks import files_for, read_folder, run_to_end, write_batch
 
 ARCHIVE_ROW_SCHEMA = ("partition int, offset bigint, event_id string, group_name string, "
                       "group_country string, group_state string, group_topics string, "
@@ -80,9 +80,9 @@ def compact_archive(spark: SparkSession, archive_path: str, out_path: str,
     large day over many tasks, and each task writes one file of a contiguous
     time range, so window filters skip whole files.  ``out_path`` must be new.
     """
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (read_archive(spark, archive_path)
-     .repartitionByRange(n, "ingest_date", "ingest_ms")
+    archive = read_archive(spark, archive_path)
+    n = files or files_for(archive)
+    (archive.repartitionByRange(n, "ingest_date", "ingest_ms")
      .sortWithinPartitions("ingest_date", "ingest_ms")
      .write.mode("errorifexists").partitionBy("ingest_date").parquet(out_path))
 

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+# Rows that a file of a compacted table holds, about.
+FILE_ROWS = 2_000_000
+
+
+def files_for(df: DataFrame) -> int:
+    """Number of files that suits the rows of ``df``."""
+    return df.count() // FILE_ROWS + 1
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,

@@ -21,6 +21,7 @@ For large state use the RocksDB state store provider
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -40,14 +41,14 @@ from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table, table_stream_path
 from rsvpflow.sources.log import (after_positions, fixed_start_positions, landed_log_spread,
                                   read_log_stream)
-from rsvpflow.streaming.sinks import read_folder, run_to_end, write_batch
+from rsvpflow.streaming.sinks import files_for, read_folder, run_to_end, write_batch
 
 ORDER_SCHEMA = "ingest_ts timestamp, rsvp_id bigint, partition int, offset bigint"
 STORED_SCHEMA = ("table string, event_id string, event_name string, event_time bigint, "
                  "group_id bigint, group_name string, country string, city string, "
                  "group_topics array<string>, " + ORDER_SCHEMA)
-PAYLOAD = ["event_id", "event_name", "event_time", "group_id", "group_name", "country", "city",
-           "group_topics"]
+PAYLOAD = {"event_id": "string", "event_name": "string", "event_time": "bigint", "group_id": "bigint",
+           "group_name": "string", "country": "string", "city": "string", "group_topics": "array<string>"}
 # Columns that take part in some table's key, with their types.
 KEY_COLUMNS = {"event_id": "string", "group_id": "bigint", "city": "string", "country": "string"}
 
@@ -101,6 +102,11 @@ class ServingTables:
         stored = read_folder(self.spark, self.changes_path, STORED_SCHEMA)
         return stored.where(F.col("table") == F.lit(name)).select(*columns, *FIRST_ORDER)
 
+    def snapshot_all(self, root: str) -> None:
+        """Write every served table below ``root``, where the lookups can read it."""
+        for name in TABLES:
+            self.snapshot(name, f"{root}/{name}")
+
     def snapshot(self, name: str, path: str, files: int | None = None) -> None:
         """Write the served table ``name`` as a key-ordered snapshot at ``path``."""
         write_snapshot(self.table(name), TABLES[name][0], path, files)
@@ -118,11 +124,15 @@ class ServingTables:
         return prior.unionByName(added.join(prior.select(*key), list(key), "left_anti"))
 
 
+def _only(columns: Sequence[str], types: dict[str, str]) -> Column:
+    """A struct of all columns in ``types``, null where not in ``columns``."""
+    return F.struct(*[(F.col(c) if c in columns else F.lit(None).cast(t)).alias(c)
+                      for c, t in types.items()])
+
+
 def _key(name: str) -> Column:
     """The key of one table as a struct of all key columns, unused ones null."""
-    key = TABLES[name][0]
-    return F.struct(*[(F.col(c) if c in key else F.lit(None).cast(t)).alias(c)
-                      for c, t in KEY_COLUMNS.items()])
+    return _only(TABLES[name][0], KEY_COLUMNS)
 
 
 def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
@@ -134,7 +144,7 @@ def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
     The stored first records accumulate one folder per micro-batch; a
     periodic snapshot keeps lookups cheap.  ``path`` must be a new folder.
     """
-    n = files or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or files_for(table)
     (table.repartitionByRange(n, *key).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(path))
 
@@ -142,15 +152,17 @@ def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
 def first_records(log: DataFrame) -> DataFrame:
     """Per (table, key): the least tabled record so far and its payload.
 
-    Every record is keyed once per table; the keys share one struct type so a
-    single aggregation serves the four tables.  Works on a batch or a stream;
+    Every record is keyed once per table and carries that table's own columns
+    only; the keys share one struct type so a single aggregation serves the
+    four tables.  Works on a batch or a stream;
     on a stream it is a stateful aggregation holding one candidate per key.
     """
     rows = serving_rows(parsed_log(log))
-    keyed = F.array(*[F.struct(F.lit(name).alias("table"), _key(name).alias("key"))
-                      for name in TABLES])
+    keyed = F.array(*[F.struct(F.lit(name).alias("table"), _key(name).alias("key"),
+                               _only(columns, PAYLOAD).alias("p"))
+                      for name, (_, columns, _) in TABLES.items()])
     order = F.struct(*[F.col(c) for c in FIRST_ORDER])
-    return (rows.select(F.inline(keyed), order.alias("o"), F.struct(*PAYLOAD).alias("p"))
+    return (rows.select(F.inline(keyed), order.alias("o"))
             .groupBy("table", "key")
             .agg(F.min_by("p", "o").alias("p"), F.min("o").alias("o")))
 
@@ -239,6 +251,9 @@ def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
                   starting: str = "earliest") -> DataFrame:
     """Maintain the four tables from the folder's log; return events by id.
 
+    Each run leaves all tables, prior rows included, in a new folder
+    ``<work>/served-<run>/<table>``, which the lookups can read.
+
     ``starting="latest"`` skips the records present at first launch, as a
     consumer started at the latest offset would; the start positions are
     stored with the checkpoint so a restart keeps them.
@@ -256,4 +271,6 @@ def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
         run_to_end(start_rejects_stream(source, f"{run}/rejects", f"{run}/_checkpoint_rejects"))
     finally:
         tables.release()
-    return tables.table("events_by_id")
+    served = f"{run}/served-{uuid.uuid4().hex[:12]}"
+    tables.snapshot_all(served)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{served}/events_by_id")
