@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.components import connected_components
 from rsvpflow.llm.storage import stored
-from rsvpflow.llm.words import mixed, split_words, text_slices, window_hashes, word_hashes
+from rsvpflow.llm.words import distinct, mixed, split_words, text_slices, window_hashes, word_hashes
 
 BANDS = 32
 ROWS = 6
@@ -47,16 +47,20 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     shingles = window_hashes(words, size)
     for start, stop in zip(bounds[:-1], bounds[1:]):
         if stop - start >= size:
-            yield np.unique(shingles[start:stop - size + 1])
+            yield distinct(shingles[start:stop - size + 1])
         else:
             yield window_hashes(words[start:stop], stop - start) if stop > start else np.empty(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, work: np.ndarray) -> np.ndarray:
+    """The least value of each hash function; ``work`` has a row for each and is overwritten."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
-    for start in range(0, len(values), 512):
-        np.minimum(least, (values[start:start + 512] * _SCALE + _SHIFT).min(axis=1), out=least)
+    for start in range(0, len(values), work.shape[1]):
+        some = values[start:start + work.shape[1]]
+        hashed = np.multiply(some, _SCALE, out=work[:, :len(some)])
+        hashed += _SHIFT
+        np.minimum(least, hashed.min(axis=1), out=least)
     return least
 
 
@@ -65,6 +69,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, minima binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = np.empty((BANDS * ROWS, 512), np.uint32)
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 sizes, first, second, minima = [], [], [], []
@@ -72,7 +77,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                     sizes.append(len(shingles))
                     first.append(shingles.sum(dtype=np.uint64))
                     second.append(mixed(shingles).sum(dtype=np.uint64))
-                    minima.append(_minima(shingles))
+                    minima.append(_minima(shingles, work))
                 signature = np.array(minima, np.uint32)
                 grouped = signature.reshape(len(minima), BANDS, ROWS).astype(np.uint64)
                 keys = np.broadcast_to(_BAND, grouped.shape[:2])

@@ -12,6 +12,8 @@ import xxhash
 # Text handled at a time inside a task; one longer text is handled on its own.
 SLICE_BYTES = 16 << 20
 
+# Random numbers for each place in a word and each byte there.
+_BYTES = np.random.default_rng(20240301).integers(0, 2**64, (32, 256), dtype=np.uint64)
 _MULTIPLIERS = (np.random.default_rng(20240229).integers(1, 2**63, 64, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -51,10 +53,31 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(dictionary: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, the same on every machine."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(word) for word in dictionary.cast(pa.large_binary()).to_pylist()),
-                       np.uint64, len(dictionary))
+    """A 64-bit hash of each word, the same on every machine.
+
+    Short words have the sum of a random number per place and byte, taken for
+    all words at once; longer ones are hashed one by one.
+    """
+    words = dictionary.cast(pa.large_binary())
+    if not len(words):
+        return np.empty(0, np.uint64)
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)
+    starts, sizes = ends[:-1], np.diff(ends)
+    hashes = np.zeros(len(words), np.uint64)
+    rest = np.flatnonzero(sizes <= len(_BYTES))
+    for place, numbers in enumerate(_BYTES):
+        rest = rest[sizes[rest] > place]
+        hashes[rest] += numbers[data[starts[rest] + place]]
+    for long in np.flatnonzero(sizes > len(_BYTES)):
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long]:ends[long + 1]])
+    return hashes
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
