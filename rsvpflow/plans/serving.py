@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from rsvpflow.functions.time import to_utc_datetime
 from rsvpflow.operators.aggregates import first_per_key
-from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.operators.flatten import serving_rows
+from rsvpflow.operators.parse import parse_documents, spread_for_decoding
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.sources.catalog import read_table
 from rsvpflow.sources.log import read_log
@@ -131,17 +131,17 @@ def from_position(log: DataFrame, start: datetime | str) -> DataFrame:
     start_ts = to_utc_datetime(start)
     positions = (log.where(F.col("timestamp") >= F.lit(start_ts))
                  .groupBy("partition").agg(F.min("offset").alias("_start")))
-    # One row per log partition: shipped to every task when the count allows,
-    # so the log itself is not shuffled for the join.
-    return (log.join(sized_broadcast(positions), "partition")
+    # One row per log partition, few enough to send to every task, so the log
+    # itself is not shuffled for the join.
+    return (log.join(F.broadcast(positions), "partition")
             .where(F.col("offset") >= F.col("_start")).drop("_start"))
 
 
 def events_by_id_from_position(spark: SparkSession, folder: str,
                                start: datetime | str = LATEST_START) -> DataFrame:
     """The events table built only from records at or after a fixed start position."""
-    log = from_position(read_log(spark, folder), start)
-    return events_by_id_of(serving_rows(parsed_log(log)))
+    log = spread_for_decoding(read_log(spark, folder), ["partition", "offset"])
+    return events_by_id_of(serving_rows(parse_documents(from_position(log, start), "value")))
 
 
 def group_event_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators.dimensions import sized_broadcast
 from rsvpflow.schemas import LOG_SCHEMA
 from rsvpflow.session import scan_parallelism
 from rsvpflow.sources.catalog import read_table
@@ -74,13 +73,26 @@ def landed_log_spread(spark: SparkSession, folder: str, name: str = "rsvp_log")
 
 
 def to_log_records(documents: DataFrame, value: Column | str = "value") -> DataFrame:
-    """Shape documents as unkeyed log records for a Kafka (or file) sink."""
+    """Shape documents as unkeyed log records for a Kafka sink."""
     v = F.col(value) if isinstance(value, str) else value
     return documents.select(F.lit(None).cast("binary").alias("key"),
                             v.cast("binary").alias("value"),
                             F.lit(LOG_TOPIC).alias("topic"))
 
 
+def to_landed_log(documents: DataFrame, batch_id: int, value: str = "value", sent_at: str = "sent_at") -> DataFrame:
+    """Shape documents as records of a landed log, with the positions a broker would give.
+
+    The log partition is the writing task's number.  Offsets count its records
+    from a start that grows with the batch, so they are unique in the log, and
+    a batch that is written again from the same files has the same ones.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return documents.select(F.col(value).cast("binary").alias("value"), F.lit(LOG_TOPIC).alias("topic"),
+                            F.spark_partition_id().alias("partition"),
+                            (F.lit(batch_id << 33) + row).alias("offset"), F.col(sent_at).alias("timestamp"))
+
+
 def fixed_start_positions(log: DataFrame, path: str) -> DataFrame:
     """``(partition, start_offset)`` of a consumer that starts at the latest record.
 
@@ -103,8 +115,9 @@ def fixed_start_positions(log: DataFrame, path: str) -> DataFrame:
 def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset (all of a new partition).
 
-    Works on a stream (a stream-static join) or a batch.
+    Works on a stream (a stream-static join) or a batch.  Positions are one row
+    per log partition, few enough to send to every task.
     """
-    return (records.join(sized_broadcast(positions), "partition", "left")
+    return (records.join(F.broadcast(positions), "partition", "left")
             .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
             .drop("start_offset"))

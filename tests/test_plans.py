@@ -90,3 +90,15 @@ def test_dictionary_past_the_bound_is_not_broadcast(spark, folder):
         assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, bounded.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_building_the_events_table_from_a_position_decodes_nothing(spark, folder):
+    from rsvpflow.plans.serving import events_by_id_from_position
+    context = spark.sparkContext
+    context.setJobGroup("building", "plan only")
+    try:
+        events_by_id_from_position(spark, folder)
+        jobs = context.statusTracker().getJobIdsForGroup("building")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 1  # reading the schema

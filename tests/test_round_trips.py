@@ -24,10 +24,7 @@ def test_published_feed_parses_back_to_the_same_documents(spark, scratch_dir):
     lines = read_table(spark, folder(), "feed_lines")
     classified = classify_lines(lines)
     publish(classified, scratch_dir + "/log")
-    log = (spark.read.parquet(scratch_dir + "/log")
-           .withColumn("partition", F.lit(0))
-           .withColumn("offset", F.monotonically_increasing_id())
-           .withColumn("timestamp", F.current_timestamp()))
+    log = spark.read.parquet(scratch_dir + "/log")
     fields = [c for c in typed_rsvps(log).columns
               if c not in ("partition", "offset", "ingest_ts", "corrupt")]
     from_log = typed_rsvps(log).where(~F.col("corrupt")).select(*fields)
@@ -36,6 +33,9 @@ def test_published_feed_parses_back_to_the_same_documents(spark, scratch_dir):
     assert from_log.exceptAll(from_feed).count() == 0
     assert from_feed.exceptAll(from_log).count() == 0
     assert classified.where("published").count() == log.count()
+    publish(classified, scratch_dir + "/log")
+    assert (spark.read.parquet(scratch_dir + "/log").select("partition", "offset").distinct().count()
+            == 2 * log.where("batch_id = 0").count())
 
 
 def test_stored_reports_read_back_as_written(spark, scratch_dir):

@@ -78,7 +78,40 @@ def test_feed_publisher_stream(spark, scratch_dir):
     log = spark.read.parquet(f"{scratch_dir}/log")
     assert log.count() == 2 and {r.topic for r in log.collect()} == {"all_events"}
     assert json.loads(bytes(log.collect()[0].value)) == json.loads(doc)
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+    assert len({(r.partition, r.offset) for r in log.collect()}) == 2 and log.where("timestamp is null").count() == 0
+    assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()] == [3]
+
+
+def test_published_feed_streams_into_the_archive(spark, scratch_dir):
+    from rsvpflow.sources.feed import read_feed_stream
+    from rsvpflow.sources.log import read_log_stream
+    from rsvpflow.streaming.archive import start_archive_stream
+    from rsvpflow.streaming.publish import start_feed_publisher
+    from rsvpflow.streaming.sinks import run_to_end
+    # Made-up landed feed of one document per file.
+    os.makedirs(f"{scratch_dir}/landing")
+    for i in range(3):
+        with open(f"{scratch_dir}/landing/rsvps-{i}.jsonl", "w") as f:
+            f.write(json.dumps(document(i, f"e{i}", "Hike", 1, "Trail", "us", "OR", "Bend", ["Hiking"])) + "\r\n")
+    feed = read_feed_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
+    run_to_end(start_feed_publisher(feed, f"{scratch_dir}/log", f"{scratch_dir}/ck"))
+    run_to_end(start_archive_stream(read_log_stream(spark, f"{scratch_dir}/log"), f"{scratch_dir}/archive",
+                                    f"{scratch_dir}/rejects", f"{scratch_dir}/ck2"))
+    archived = spark.read.parquet(f"{scratch_dir}/archive")
+    assert archived.where("ingest_ms is not null").count() == 3
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, scratch_dir):
+    for name, count in (("a", 400), ("b", 3)):
+        with open(f"{scratch_dir}/{name}.txt", "w") as f:
+            f.writelines(f"{i}\n" for i in range(count))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        rows = read_feed_files(spark, f"{scratch_dir}/*.txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 403 and all(r.line == str(r.line_no) for r in rows)
 
 
 def test_run_reports_from_a_csv_archive(spark, scratch_dir):
