@@ -4,8 +4,8 @@ A page is cut into its leaf blocks: text between the tags that start or end a
 block.  A linear-chain conditional random field labels them as main text or
 not, from the tags around them and from their own text, and Viterbi's algorithm
 finds the best labels of a page.  The field is trained on pages whose mark-up
-says where the article is; during training that mark-up is often hidden, so
-that the other features are learned as well.
+says where the article is; during training that mark-up often gives way to a
+plain ``div``, so that articles are found on pages without it as well.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _ASIDE = frozenset({"nav", "footer", "aside", "form", "button", "dialog", "menu"
                     "=sidebar", "=ad", "=ads", "=advert", "=banner", "=promo", "=cookie", "=notice", "=comments", "=comment",
                     "=related", "=share", "=newsletter", "=breadcrumb", "=complementary", "=contentinfo"})
 
+# Weights of a block's own text before training.
+_TEXT_WEIGHTS = {"always": -1.0, "links 2": -2.0, "links 3": -2.0, "words 4": 2.0, "words 5": 2.0, "words 6": 2.0, "words 7": 2.0}
+
 
 def leaf_blocks(page: str) -> list[tuple[str, frozenset[str], float]]:
     """Text, names around it (tags; classes, ids and roles after ``=``) and share of link text of each leaf block."""
@@ -93,9 +96,9 @@ def _features(text: str, around: frozenset[str], linked: float) -> list[str]:
 
 
 def _encoded(blocks: list[tuple[str, frozenset[str], float]], hidden: frozenset[str] = frozenset()) -> list[np.ndarray]:
-    """Feature numbers of each block, without those of hidden names."""
-    return [np.array([_number(name) for name in _features(text, around - hidden, linked)])
-            for text, around, linked in blocks]
+    """Feature numbers of each block, without those of hidden names; a hidden article is a ``div``."""
+    return [np.array([_number(name) for name in _features(
+        text, (around | {"div"} if around & hidden & _ARTICLE else around) - hidden, linked)]) for text, around, linked in blocks]
 
 
 def _number(name: str) -> int:
@@ -158,19 +161,33 @@ def marked_labels(blocks: list[tuple[str, frozenset[str], float]]) -> list[int]:
     return [int(bool(around & _ARTICLE) and not around & _ASIDE) for _, around, _ in blocks]
 
 
+def _own_names(blocks: list[tuple[str, frozenset[str], float]], labels: list[int]) -> frozenset[str]:
+    """Classes, ids and roles that all of a page's main text has around it, and nothing else."""
+    shared = frozenset.intersection(*(around for (_, around, _), label in zip(blocks, labels) if label))
+    others = frozenset().union(*(around for (_, around, _), label in zip(blocks, labels) if not label))
+    return frozenset(name for name in shared - others if name.startswith("="))
+
+
 def train_field(pages: list[str], passes: int = 8, seed: int = 4) -> BlockField:
-    """Train on pages whose mark-up names an article; others are passed over."""
+    """Train on pages whose mark-up names an article; others are passed over.
+
+    Without any such page the field takes blocks of eight words and more that
+    are neither links nor set apart.
+    """
     random = np.random.default_rng(seed)
     field = BlockField()
     for name in _ARTICLE:
         field.weights[_number(name)] = 1.0
     for name in _ASIDE:
         field.weights[_number(name)] = -3.0
+    for name, weight in _TEXT_WEIGHTS.items():
+        field.weights[_number(name)] = weight
     known = [(blocks, labels) for blocks in map(leaf_blocks, pages) if any(labels := marked_labels(blocks))]
     for done in range(passes):
         for at in random.permutation(len(known)):
             blocks, labels = known[at]
-            hidden = [frozenset(), _ARTICLE, _ARTICLE | _ASIDE][random.choice(3, p=[0.4, 0.35, 0.25])]
+            article = _ARTICLE | _own_names(blocks, labels)
+            hidden = [frozenset(), article, article | _ASIDE][random.choice(3, p=[0.3, 0.45, 0.25])]
             field.learn(_encoded(blocks, hidden), labels, 0.1 / (1 + done))
     return field
 

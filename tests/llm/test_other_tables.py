@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.chat import format_conversations, read_turns, reply_paths, threads
-from rsvpflow.llm.main_text import extract_main_text
+from rsvpflow.llm.main_text import extract_main_text, train_field
 from rsvpflow.llm.neighbours import nearest_neighbours
 
 PAGE = ("<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><article><h1>Title &amp; more</h1><p>First  line,"
@@ -21,6 +21,22 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_of_pages_without_article_tags():
+    # made-up pages: short advertisements stand in a div, too
+    rng = np.random.default_rng(2)
+
+    def page(tag):
+        lines = [" ".join(rng.choice(["sun", "rain", "wind", "snow"], rng.integers(8, 40))).capitalize() + "." for _ in range(4)]
+        name = tag.split()[0]
+        return (f"<nav><a href='/'>Home</a></nav><div class='ad'>Buy our {lines[0]}</div><{tag}><p>" + "</p><p>".join(lines)
+                + f"</p></{name}><footer>&copy; us</footer>"), "\n".join(lines)
+
+    trained = train_field([page("article class='post'")[0] for _ in range(60)])
+    for field in (trained, train_field([])):
+        for html, text in (page("div") for _ in range(20)):
+            assert field.main_text(html) == text
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
