@@ -1,11 +1,14 @@
 """Find secrets in texts: known forms, and tokens that look randomly drawn.
 
-Any long token is tested for randomness over the alphabet of its inferred
-encoding: even use of the alphabet (chi-squared), runs above and below its
-middle, and correlation of neighbours.  Long plain words are tested too, as
-decoys.  For each range of lengths, the corpus-wide ratio of decoys to tokens
-that pass a level estimates its false discoveries; the lowest level that keeps
-them below ``FALSE_SHARE`` is used, and no token of that range if there is none.
+Any long token is held against a model of ordinary words: which character
+follows which in the short words of all texts.  How much likelier random
+characters of its inferred encoding would give the token bounds the chance that
+an ordinary word looks like it.  Benjamini and Hochberg's procedure on these
+chances keeps the false discoveries of each range of lengths below
+``FALSE_SHARE``, so that a single random key is found among many words.  Tokens
+that random characters would hardly give either, such as rows of one letter, are
+passed over: those with uneven use of the alphabet (chi-squared), too few or too
+many runs above and below its middle, or correlated neighbours.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ _HINTS = (r"(?i)(?:passwo?r?d|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[a
           r"[0-9a-f]{16}", r"[A-Za-z0-9+/_-]{20}")
 
 LENGTHS = (20, 28, 40, 64)  # lower bounds of the ranges
-LEVELS = 100
+LEVELS = 800
+LEVEL_STEP = 0.25  # of the logarithm of a chance
 FALSE_SHARE = 0.05
+LEAST_RANDOMNESS = 0.001
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the narrowest alphabet to the widest.
 _ALPHABETS = [_DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _LOWER.upper(), _LOWER.upper() + "234567",
@@ -43,6 +48,12 @@ _ALPHABETS = [_DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _LOWER.up
               _LOWER.upper() + _LOWER + _DIGITS + "+/-_"]
 _SETS = [(frozenset(alphabet), {char: i for i, char in enumerate(alphabet)}) for alphabet in _ALPHABETS]
 
+_CHARS = _ALPHABETS[-1]
+# The place of each byte in _CHARS; all others count as one more character.
+_CODES = np.full(256, len(_CHARS), np.int64)
+_CODES[np.frombuffer(_CHARS.encode(), np.uint8)] = np.arange(len(_CHARS))
+_PRIOR_PAIRS = 100  # weight of the expected shares, in pairs a character
+
 
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
@@ -86,49 +97,99 @@ def _base_spans(text: str, hints: tuple[bool, ...]) -> list[tuple[int, int, str,
     return spans
 
 
-def _tokens(text: str, spans: list[tuple]) -> Iterator[tuple[re.Match, int, bool]]:
-    """Long tokens outside ``spans``, with their range of lengths; last, whether it is a plain word."""
+def _tokens(text: str, spans: list[tuple]) -> Iterator[tuple[re.Match, int]]:
+    """Long tokens with letters outside ``spans``, with their range of lengths."""
     for match in _TOKEN.finditer(text):
         if not any(start < match.end() and match.start() < end for start, _, _, end in spans):
-            token = match[0]
-            plain = token.isalpha() and (token[1:].islower() or token.isupper())
-            if plain or (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
-                yield match, int(np.searchsorted(LENGTHS, len(token), side="right")) - 1, plain
+            if any(c.isalpha() for c in match[0]):
+                yield match, int(np.searchsorted(LENGTHS, len(match[0]), side="right")) - 1
+
+
+def _expected_pairs() -> np.ndarray:
+    """For each character, the shares of those that follow it in ordinary words, before any text is seen."""
+    kinds = [_LOWER, _LOWER.upper(), _DIGITS, "+/-_"]
+    follow = [[0.93, 0.01, 0.01, 0.05], [0.45, 0.48, 0.02, 0.05], [0.1, 0.05, 0.7, 0.15], [0.6, 0.2, 0.15, 0.05]]
+    shares = np.zeros((len(_CHARS) + 1, len(_CHARS) + 1))
+    for kind, row in zip(kinds, follow):
+        for other, share in zip(kinds, row):
+            shares[np.ix_([_CHARS.index(c) for c in kind], [_CHARS.index(c) for c in other])] = share / len(other)
+    return shares
+
+
+def word_model(docs: DataFrame) -> np.ndarray:
+    """Logarithms of the chance that one character follows another in the words of all texts, long tokens left out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((len(_CHARS) + 1) ** 2, np.int64)
+        for batch in batches:
+            for _, texts in text_slices(batch, "text"):
+                for text in pc.replace_substring_regex(texts, _TOKEN.pattern, " "):
+                    codes = _CODES[np.frombuffer((text.as_py() or "").encode(), np.uint8)]
+                    for start in range(0, len(codes) - 1, 1 << 20):
+                        part = codes[start:start + (1 << 20) + 1]
+                        seen += np.bincount(part[:-1] * (len(_CHARS) + 1) + part[1:], minlength=len(seen))
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], names=["pair", "times"])
+
+    pairs = np.zeros((len(_CHARS) + 1) ** 2)
+    for row in docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "pair int, times long") \
+            .groupBy("pair").agg(F.sum("times").alias("times")).collect():  # at most one row per pair of characters
+        pairs[row.pair] = row.times
+    pairs = pairs.reshape(len(_CHARS) + 1, -1)[:-1, :-1]
+    shares = pairs + _PRIOR_PAIRS * _expected_pairs()[:-1, :-1]
+    return np.log(shares / shares.sum(axis=1, keepdims=True))
+
+
+def surprise(token: str, model: np.ndarray) -> float:
+    """How much likelier random characters give the token than ordinary words do, as a logarithm; 0 if it isn't random.
+
+    An ordinary word reaches a value of x with a chance of at most exp(-x).
+    """
+    codes = _CODES[np.frombuffer(token.encode(), np.uint8)]
+    used = set(token)
+    size = next(len(index) for alphabet, index in _SETS if used <= alphabet)
+    gain = -float(model[codes[:-1], codes[1:]].sum()) - (len(codes) - 1) * math.log(size)
+    return gain if gain > 0 and randomness(token) >= LEAST_RANDOMNESS else 0.0
+
+
+def _level(token: str, model: np.ndarray) -> int:
+    return min(LEVELS, int(surprise(token, model) / LEVEL_STEP))
 
 
-def random_levels(docs: DataFrame) -> tuple[float, ...]:
-    """The randomness that a token of each range of lengths needs, from all texts; over 1 where none suffices."""
+def random_levels(docs: DataFrame, model: np.ndarray) -> tuple[int, ...]:
+    """The level of surprise that a token of each range of lengths needs, from all texts; over ``LEVELS`` where none suffices."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(LENGTHS), LEVELS + 1, 2), np.int64)
+        seen = np.zeros((len(LENGTHS), LEVELS + 1), np.int64)
         for batch in batches:
             for _, texts in text_slices(batch, "text"):
                 hints = _hinted(texts)
                 for row in np.flatnonzero(hints[3]):
                     text = texts[row].as_py()
-                    for match, lengths, plain in _tokens(text, _base_spans(text, tuple(h[row] for h in hints))):
-                        seen[lengths, int(randomness(match[0]) * LEVELS), int(plain)] += 1
+                    for match, lengths in _tokens(text, _base_spans(text, tuple(h[row] for h in hints))):
+                        seen[lengths, _level(match[0], model)] += 1
         at = np.argwhere(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at[:, i].astype(np.int32)) for i in range(3)] + [pa.array(seen[seen > 0])],
-                                         names=["lengths", "level", "plain", "tokens"])
+        yield pa.RecordBatch.from_arrays([pa.array(at[:, i].astype(np.int32)) for i in range(2)] + [pa.array(seen[seen > 0])],
+                                         names=["lengths", "level", "tokens"])
 
     rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        count, "lengths int, level int, plain int, tokens long").groupBy("lengths", "level", "plain") \
-        .agg(F.sum("tokens").alias("tokens")).collect()  # at most lengths x levels x 2 rows
-    seen = np.zeros((len(LENGTHS), LEVELS + 1, 2))
+        count, "lengths int, level int, tokens long").groupBy("lengths", "level") \
+        .agg(F.sum("tokens").alias("tokens")).collect()  # at most lengths x levels rows
+    seen = np.zeros((len(LENGTHS), LEVELS + 1))
     for row in rows:
-        seen[row.lengths, row.level, row.plain] = row.tokens
+        seen[row.lengths, row.level] = row.tokens
     passing = seen[:, ::-1].cumsum(axis=1)[:, ::-1]
-    good = (1 + passing[:, :, 1]) <= FALSE_SHARE * passing[:, :, 0]
-    return tuple(float(np.argmax(row)) / LEVELS if row.any() else 2.0 for row in good)
+    chance = np.exp(-LEVEL_STEP * np.arange(LEVELS + 1))
+    good = (passing > 0) & (passing[:, :1] * chance <= FALSE_SHARE * passing)
+    return tuple(int(np.argmax(row)) if row.any() else LEVELS + 1 for row in good)
 
 
-def secret_spans(text: str, hints: tuple[bool, ...], levels: tuple[float, ...]) -> list[tuple[int, int, str, int]]:
+def secret_spans(text: str, hints: tuple[bool, ...], levels: tuple[int, ...], model: np.ndarray) -> list[tuple[int, int, str, int]]:
     """All secrets of a text by start, then kind."""
     spans = _base_spans(text, hints)
-    if hints[3] and min(levels) <= 1:
-        spans += [(m.start(), 3, "random", m.end()) for m, lengths, plain in _tokens(text, spans)
-                  if not plain and levels[lengths] <= 1 and randomness(m[0]) >= levels[lengths]]
+    if hints[3] and min(levels) <= LEVELS:
+        spans += [(m.start(), 3, "random", m.end()) for m, lengths in _tokens(text, spans)
+                  if levels[lengths] <= LEVELS and _level(m[0], model) >= levels[lengths]]
     return sorted(spans)
 
 
@@ -138,7 +199,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Positions are code points of the whole text, the end exclusive.  Null and
     empty texts have none.
     """
-    levels = random_levels(docs)
+    model = word_model(docs)
+    levels = random_levels(docs, model)
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("order", pa.int32()), ("kind", pa.string()), ("end", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +208,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for part, texts in text_slices(batch, "text"):
                 hints = np.stack(_hinted(texts), axis=1)
                 found = [[dict(zip(("start", "order", "kind", "end"), span))
-                          for span in secret_spans(texts[row].as_py(), tuple(hint), levels)] if hint.any() else []
+                          for span in secret_spans(texts[row].as_py(), tuple(hint), levels, model)] if hint.any() else []
                          for row, hint in enumerate(hints)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, spans_type)],
                                                  names=["doc_id", "found"])
@@ -157,7 +219,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by ``mark``; null texts stay null."""
-    levels = random_levels(docs)
+    model = word_model(docs)
+    levels = random_levels(docs, model)
     column = docs.columns.index("text")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +230,7 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
                 new = part.column(column).to_pylist()
                 for row in np.flatnonzero(hints.any(axis=1)):
                     kept, done = [], 0
-                    for start, _, _, end in secret_spans(new[row] or "", tuple(hints[row]), levels):
+                    for start, _, _, end in secret_spans(new[row] or "", tuple(hints[row]), levels, model):
                         if end > done:
                             kept += [new[row][done:start], mark] if start >= done else []
                             done = end
