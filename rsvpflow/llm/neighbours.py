@@ -1,23 +1,29 @@
 """Approximate nearest neighbours by largest inner product.
 
-Vectors are dealt into shards of bounded size.  Each shard is a hierarchical
-navigable small-world graph, stored as one row of flat arrays.  Blocks of
-queries meet every shard, and the best of all shards are merged.
+Vectors are dealt into shards of bounded size and similar length: beside a much
+longer one, the differences between the others would be lost in rounding.  Each
+shard is a hierarchical navigable small-world graph, stored as one row of flat
+arrays; the few vectors of a rare length are compared one by one instead.
+Blocks of queries meet every shard, and the best of all shards are merged.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.storage import stored
 
 SHARD_ROWS = 16384
+EXACT_ROWS = 1024  # shards of up to so many distinct vectors need no graph
+LENGTH_RATIO = 4   # between the longest and the shortest vector of a shard, at most
 QUERY_BLOCK = 256
 LINKS = 16         # neighbours that a new vector gets; it may hold twice as many in the end
 BUILD_BEAM = 64
@@ -141,9 +147,10 @@ def _index_shard(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     rank = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     kept = rank < most  # of equal vectors, only the smallest ids can be among the nearest
     # one more dimension gives all vectors the same length: the largest product is then the nearest vector
-    squares = (vectors ** 2).sum(axis=1)
-    level = np.concatenate([vectors, np.sqrt(squares.max() - squares)[:, None]], axis=1) / np.sqrt(squares.max())
-    levels = build_graph(level.astype(np.float32))
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled ** 2).sum(axis=1)
+    level = np.concatenate([scaled, np.sqrt(squares.max() - squares)[:, None]], axis=1) / np.sqrt(squares.max())
+    levels = build_graph(level.astype(np.float32)) if len(vectors) > EXACT_ROWS else []
     return pd.DataFrame({
         "shard": [rows["shard"].iloc[0]], "vectors": [vectors.tobytes()], "points": [level.astype(np.float32).tobytes()],
         "ids": [ids[order][by_group][kept].astype(np.int64).tobytes()],
@@ -160,8 +167,11 @@ def _search_shards(limit: int):
                 vectors = np.frombuffer(row["vectors"]).reshape(count, -1)
                 points = np.frombuffer(row["points"], np.float32).reshape(count, -1)
                 levels = [np.frombuffer(links, np.int32).reshape(-1, 2 * LINKS) for links in row["levels"]]
-                padded = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1).astype(np.float32)
-                nodes, _ = search_graph(points, levels, padded)
+                scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+                if levels:
+                    nodes, _ = search_graph(points, levels, np.concatenate([scaled, np.zeros((len(queries), 1))], axis=1).astype(np.float32))
+                else:
+                    nodes = np.broadcast_to(np.arange(count), (len(queries), count))
                 ids, ends = np.frombuffer(row["ids"], np.int64), np.concatenate(([0], np.frombuffer(row["ends"], np.int64)))
                 found = []
                 for query, own, near in zip(row["query_ids"], queries, nodes):
@@ -179,6 +189,13 @@ def _search_shards(limit: int):
     return search
 
 
+def _length_range(vector: Column) -> Column:
+    """Number of the range of lengths that a vector is in; lengths near 1 share one."""
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x)))
+    squares = F.aggregate(vector, F.lit(0.0), lambda done, x: done + (x / largest) * (x / largest))
+    return F.floor((F.log(largest) + F.log(squares) / 2) / math.log(LENGTH_RATIO) + 0.5).cast("int")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` vectors of largest inner product with each query, itself left out.
 
@@ -194,14 +211,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, limit: int = 20)
             F.col("vec_id").isNotNull() & F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
             & F.exists(values, lambda x: x != 0)).distinct()
 
-    rows = usable(vectors)
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").collect()
-    length = lengths[0].length if lengths else 0
-    shards = max(1, -(-sum(r["count"] for r in lengths) // SHARD_ROWS))
+    rows = usable(vectors).withColumn("range", _length_range(F.col("embedding")))
+    counts = rows.groupBy(F.size("embedding").alias("length"), "range").count().orderBy("length", "range").collect()
+    by_length = Counter()
+    for row in counts:
+        by_length[row.length] += row["count"]
+    length = max(by_length, key=lambda size: (by_length[size], -size), default=0)
+    shards, dealt = 0, []
+    for row in counts:
+        if row.length == length:
+            own = -(-row["count"] // SHARD_ROWS)
+            dealt += [F.lit(row.range), F.struct(F.lit(shards).alias("first"), F.lit(own).alias("own"))]
+            shards += own
+    shards = max(1, shards)
+    place = F.create_map(*dealt)[F.col("range")] if dealt else F.struct(F.lit(0).alias("first"), F.lit(1).alias("own"))
     own_length = F.size("embedding") == length
-    index = stored(rows.where(own_length).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard")
-                   .applyInPandas(lambda group: _index_shard(group, limit + 1),
-                                  "shard long, vectors binary, points binary, ids binary, ends binary, levels array<binary>"),
+    index = stored(rows.where(own_length).withColumn("place", place)
+                   .select("vec_id", "embedding", (F.col("place.first") + F.pmod(F.xxhash64("vec_id"), F.col("place.own"))).alias("shard"))
+                   .groupBy("shard").applyInPandas(
+                       lambda group: _index_shard(group, limit + 1),
+                       "shard long, vectors binary, points binary, ids binary, ends binary, levels array<binary>"),
                    "vector-index")
     asked = usable(queries).where(own_length)
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))

@@ -53,10 +53,29 @@ def test_neighbours_reach_brute_force(spark):
         scores[query] = -np.inf
         right += len(set(found[query]) & set(np.lexsort((np.arange(1500), -scores))[:10].tolist()))
     assert set(found) == set(range(0, 1500, 50)) and right >= 0.9 * 300
-    assert found[100] == list(range(101, 111)) or right < 300
+    assert found[100] == [474, 721, *range(101, 109)]  # two longer vectors, then the smallest ids of its copies
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 1e5
+    vectors[8] *= 1e200
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = [8, *range(100, 3000, 100)]
+    found = {}
+    for r in nearest_neighbours(table, table.where(F.col("vec_id").isin(asked)), 10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    right = 0
+    for query in asked:
+        scores = vectors @ (vectors[query] / np.abs(vectors[query]).max())
+        scores[query] = -np.inf
+        right += len(found[query] & set(np.argsort(-scores)[:10].tolist()))
+    assert right >= 0.95 * 10 * len(asked)
+
+
 def test_reply_tree_branches_and_round_trip(spark):
     odd = r"\### user: </turn> &lt;/turn> &amp;num;## ok"  # a made-up text of control strings
     messages = spark.createDataFrame(
