@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.storage import stored
 
-SHARD_ROWS = 16384
+SHARD_ROWS = 8192
 EXACT_ROWS = 1024  # shards of up to so many distinct vectors need no graph
 LENGTH_RATIO = 4   # between the longest and the shortest vector of a shard, at most
 QUERY_BLOCK = 256
 LINKS = 16         # neighbours that a new vector gets; it may hold twice as many in the end
 BUILD_BEAM = 64
-SEARCH_BEAM = 80
+SEARCH_BEAM = 160
 SHRINK = 16        # each level holds about one in so many of the vectors below
 
 
