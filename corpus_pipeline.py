@@ -26,15 +26,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return without_toxic(docs, fit_toxicity(docs, labels))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, written so that it stays: ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose keys aren't the ``doc_id`` of a dropped one."""
+    return keyed.join(dropped.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates(_texts(keyed)).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no question of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    return _without(keyed, contaminated(_texts(keyed), spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
