@@ -28,6 +28,8 @@ GRAM = 5
 TEXTS_PER_CLASS = 1500
 WINDOWS_PER_TEXT = 6
 THRESHOLD = 0.3
+# Text scored at a time: the network holds several hundred bytes for each word.
+SLICE_BYTES = 1 << 20
 _FAR = np.float32(-30)
 
 
@@ -286,7 +288,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(texts))],
                                                  names=["doc_id", "score"])
 
@@ -299,7 +301,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", SLICE_BYTES):
                 yield part.filter(pa.array(model.score(texts) < threshold))
 
     return docs.mapInArrow(clean, docs.schema)
