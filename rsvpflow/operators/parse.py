@@ -74,39 +74,61 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", _STANDARD_JSON).isNotNull() & one_json_value(text)
 
 
-def _raw_leaves(dtype: T.DataType) -> T.DataType:
-    """The document schema with string and double fields as raw JSON values.
+# Marks the end of a record that is read as the first element of a list; no document has such a field.
+_END = "_end_of_record"
+_RECORDS_SCHEMA = T.StructType([
+    T.StructField("records", T.ArrayType(T.StructType([*RSVP_SCHEMA.fields, T.StructField(_END, T.LongType())]))),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
 
-    Spark's reader would take a number for a string field as its text, and the
-    string "NaN" for a double field as a number.
-    """
-    if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, _raw_leaves(f.dataType)) for f in dtype.fields])
+
+def _leaves(dtype: T.DataType, path: str = "$") -> list[tuple[str, str, T.DataType]]:
+    """``(path, name, type)`` of all fields that hold no other field; ``[*]`` stands for the elements of a list."""
     if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_raw_leaves(dtype.elementType))
-    return T.VariantType() if isinstance(dtype, (T.StringType, T.DoubleType)) else dtype
+        return _leaves(dtype.elementType, path + "[*]")
+    if isinstance(dtype, T.StructType):
+        return [leaf for f in dtype.fields for leaf in _leaves(f.dataType, f"{path}.{f.name}")]
+    return [(path, path.rsplit(".", 1)[-1], dtype)]
 
 
-_RAW_SCHEMA = T.StructType(_raw_leaves(RSVP_SCHEMA).fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# Spark's reader takes a number for a string field as its text, and the string "NaN" for a double field
+# as a number.  These fields need a look at the type that stands in the document.
+_LENIENT = [leaf for leaf in _leaves(RSVP_SCHEMA) if isinstance(leaf[2], (T.StringType, T.DoubleType))]
 
 
-def _typed_leaves(value: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
-    """Typed value of a document with raw leaves, and tests that flag a leaf of another type."""
-    if isinstance(dtype, T.StructType):
-        parts = [_typed_leaves(value[f.name], f.dataType) for f in dtype.fields]
-        typed = F.when(value.isNotNull(),
-                       F.struct(*[p[0].alias(f.name) for p, f in zip(parts, dtype.fields)]))
-        return typed, [bad for p in parts for bad in p[1]]
-    if isinstance(dtype, T.ArrayType):
-        def element_bad(x: Column) -> Column:
-            return reduce(lambda a, b: a | b, _typed_leaves(x, dtype.elementType)[1])
-        typed = F.transform(value, lambda x: _typed_leaves(x, dtype.elementType)[0])
-        return typed, [F.coalesce(F.exists(value, element_bad), F.lit(False))]
-    if isinstance(dtype, (T.StringType, T.DoubleType)):
-        right = "^(STRING|VOID)$" if isinstance(dtype, T.StringType) else r"^(BIGINT|DOUBLE|DECIMAL.*|VOID)$"
-        other = ~F.schema_of_variant(value).rlike(right)
-        return F.try_variant_get(value, "$", dtype.simpleString()), [F.coalesce(other, F.lit(False))]
-    return value, []
+def _suspect(text: Column) -> Column:
+    """Whether such a field may hold another type in ``text``, or an escape may hide a name.
+
+    The pattern starts at the few colons and looks back from there, which is far
+    quicker than searching for the names.
+    """
+    names = "|".join(sorted({name for _, name, dtype in _LENIENT if isinstance(dtype, T.StringType)}))
+    after_space = r"(?<=\s:)"
+    no_string = rf'(?=\s*+[^"n\s])(?<="(?:{names})":)'
+    no_number = r'(?=\s*+"[-+]?(?:NaN|Inf|INF))'
+    return text.rlike(f":(?:{after_space}|{no_string}|{no_number})") | (text.contains("\\u00") & text.rlike(r"\\u00[0-7]"))
+
+
+def _other_type(value: Column, dtype: T.DataType) -> Column:
+    found = F.schema_of_variant(value)
+    right = found.isin("STRING", "VOID") if isinstance(dtype, T.StringType) else \
+        found.rlike("^(BIGINT|DOUBLE|VOID|DECIMAL.*)$")
+    return F.coalesce(~right, F.lit(False))
+
+
+def _has_other_types(text: Column) -> Column:
+    """Whether a string or double field of the document holds another JSON type."""
+    document = F.try_parse_json(text)
+
+    def differs(path: str, dtype: T.DataType) -> Column:
+        if "[*]" not in path:
+            return _other_type(F.try_variant_get(document, path, "variant"), dtype)
+        before, after = path.split("[*]")
+        return F.exists(F.try_variant_get(document, before, "array<variant>"),
+                        lambda x: _other_type(F.try_variant_get(x, "$" + after, "variant"), dtype))
+
+    found = [F.coalesce(differs(path, dtype), F.lit(False)) for path, _, dtype in _LENIENT]
+    return reduce(lambda a, b: a | b, found)
 
 
 def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
@@ -116,23 +138,30 @@ def parse_documents(df: DataFrame, text: Column | str = "value") -> DataFrame:
     are not valid UTF-8 are corrupt rather than silently repaired, and so is
     text that holds more than one value or isn't standard JSON.
 
-    The document is decoded inside a generator (one output row per input
-    row).  Filters on the decoded fields then stay above it: pushed into a
-    plain projection, each field test would decode the JSON again.  Filters on
-    the other columns still reach the scan.
+    A record is read as the first of two elements of a list, so that one pass
+    over it also shows whether anything follows the document.  Types that the
+    reader is lenient about are looked at only where a record may have a wrong one.
+
+    Reading and judging happen inside generators (one output row per input
+    row).  Filters on the fields then stay above them: pushed into a plain
+    projection, each field test would do both again.  Filters on the other
+    columns still reach the scan.
     """
     raw = F.col(text) if isinstance(text, str) else text
     as_string = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(as_string) & one_json_value(as_string),
-                    F.from_json(as_string, _RAW_SCHEMA, _JSON_OPTIONS))
+    mark = F.xxhash64(as_string)
+    listed = F.concat(F.lit('{"records":['), as_string, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]}"))
     keep = [c for c in df.columns if not (isinstance(text, str) and c == text)]
-    decoded = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
-    document, other_types = _typed_leaves(F.col("_parsed").dropFields(CORRUPT_FIELD), RSVP_SCHEMA)
-    corrupt = (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-               | reduce(lambda a, b: a | b, other_types))
-    return (decoded.withColumn("corrupt", corrupt)
-            .withColumn(DOC, F.when(~F.col("corrupt"), document))
-            .drop("_parsed"))
+    read = df.select(*keep, F.inline(F.array(F.struct(
+        F.when(F.is_valid_utf8(as_string), F.from_json(listed, _RECORDS_SCHEMA, _JSON_OPTIONS)).alias("_read"),
+        mark.alias("_mark"),
+        F.when(_suspect(as_string), _has_other_types(as_string)).otherwise(False).alias("_other_types")))))
+    records = F.col("_read.records")
+    fits = (F.col(f"_read.{CORRUPT_FIELD}").isNull() & (F.size(records) == 2) & records[0].isNotNull()
+            & (records[1][_END] == F.col("_mark")) & ~F.col("_other_types"))
+    judged = read.select(*keep, F.inline(F.array(F.struct(
+        (~F.coalesce(fits, F.lit(False))).alias("corrupt"), records[0].dropFields(_END).alias(DOC)))))
+    return judged.withColumn(DOC, F.when(~F.col("corrupt"), F.col(DOC)))
 
 
 def field(path: str) -> Column:

@@ -8,11 +8,15 @@ counts its RSVPs by that reply.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.parse import archivable, field
 from rsvpflow.plans.ingest import parsed_log
+from rsvpflow.plans.log_reports import LOG_AS_OF, log_window
+from rsvpflow.plans.reports import COUNTRY_HOURS
 from rsvpflow.sources.log import read_log
 
 LAST_ORDER = ["timestamp", "partition", "offset"]
@@ -49,3 +53,21 @@ def attendance_of(log: DataFrame) -> DataFrame:
 def event_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Yes and no replies per event in the log, each RSVP counted once by its latest reply."""
     return attendance_of(read_log(spark, folder))
+
+
+def attendance_by_country_of(log: DataFrame) -> DataFrame:
+    """``(country, yes, no)``: RSVPs per country by their latest reply, for events with topics."""
+    rows = (archivable(parsed_log(log))
+            .where((F.size(field("group.group_topics")) > 0) & field("rsvp_id").isNotNull()
+                   & field("response").isin("yes", "no"))
+            .select(field("rsvp_id").alias("rsvp_id"),
+                    F.struct(field("group.group_country").alias("country"), field("response").alias("response")).alias("reply"),
+                    F.struct(field("mtime").alias("mtime"), *LAST_ORDER).alias("order")))
+    latest = rows.groupBy("rsvp_id").agg(F.max_by("reply", "order").alias("reply")).select("reply.*")
+    return latest.groupBy("country").agg(F.count(F.when(F.col("response") == "yes", 1)).alias("yes"),
+                                         F.count(F.when(F.col("response") == "no", 1)).alias("no"))
+
+
+def event_attendance_by_country(spark: SparkSession, folder: str, as_of: datetime | str = LOG_AS_OF) -> DataFrame:
+    """Yes and no replies per country over the six-hour report window of the log."""
+    return attendance_by_country_of(log_window(read_log(spark, folder), as_of, COUNTRY_HOURS))

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from rsvpflow.plans import (archive_sql, attendance, backfill, ingest, log_audit, log_reports,
-                            log_sql, lookups, quality, reports, serving)
+from rsvpflow.plans import (archive_sql, attendance, backfill, event_changes, ingest, log_audit, log_reports,
+                            log_sql, lookups, member_sql, quality, related, reports, serving)
 from rsvpflow.sources import archive_csv
 from rsvpflow.streaming import archive as stream_archive
 from rsvpflow.streaming import hourly as stream_hourly
@@ -72,6 +72,10 @@ CASES = {
     "events_per_country_all_history": (log_reports.events_per_country_all_history,
                                        log_sql.EVENTS_PER_COUNTRY_ALL_HISTORY_SQL),
     "event_attendance": (attendance.event_attendance, log_sql.EVENT_ATTENDANCE_SQL),
+    "event_attendance_by_country": (attendance.event_attendance_by_country, member_sql.EVENT_ATTENDANCE_BY_COUNTRY_SQL),
+    "event_versions": (event_changes.event_versions, member_sql.EVENT_VERSIONS_SQL),
+    "related_groups": (related.related_groups, member_sql.RELATED_GROUPS_SQL),
+    "double_bookings": (event_changes.double_bookings, member_sql.DOUBLE_BOOKINGS_SQL),
 }
 
 # Data folders compared; RSVPFLOW_SQL_FOLDERS overrides (comma separated).

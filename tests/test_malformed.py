@@ -146,3 +146,13 @@ def test_only_single_json_objects_are_published(spark):
     published = [r.published for r in classify_lines(lines).orderBy("line_no").collect()]
     assert published == [True] * len(NOT_DOCUMENTS) + [False] * len(NOT_ONE_OBJECT)
     assert all(r.corrupt for r in feed_documents(lines).collect())
+
+
+def test_types_that_the_json_reader_is_lenient_about(spark):
+    right = ['{"response": null}', '{"resp\\u006fnse": "yes"}', '{"venue": {"lon": -1.5}}', '{"other": {"response": 5}}',
+             '{"event": {"event_name": "say \\"response\\": 5"}}', '{"event": {"event_name": "caf\\u00e9"}}']
+    wrong = ['{"response": 5}', '{"response" : true}', '{"response"\t:{}}', '{"resp\\u006fnse": 5}', '{"venue": {"lon": "NaN"}}',
+             '{"group": {"group_topics": [{"topic_name": "a"}, {"topic_name": 5}]}}', '{"rsvp_id": 1}, {"rsvp_id": 2}']
+    from rsvpflow.operators.parse import parse_documents
+    parsed = parse_documents(spark.createDataFrame([(text, text) for text in right + wrong], "id string, value string"))
+    assert {r.id for r in parsed.where("corrupt").collect()} == set(wrong)

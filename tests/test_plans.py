@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from rsvpflow.operators.parse import _LENIENT
 from rsvpflow.plans import ingest, log_reports, lookups, reports, serving
 from rsvpflow.plans.report_jobs import widest_window
 from tests.conftest import data_root
@@ -43,6 +44,13 @@ def test_each_record_is_decoded_once(spark, folder):
         assert plan(df).count("from_json") == 1
 
 
+def test_types_are_checked_once_and_not_in_a_filter(spark, folder):
+    for df in (ingest.log_rejects(spark, folder), serving.events_by_id(spark, folder)):
+        text = plan(df)
+        assert text.count("SchemaOfVariant.schemaOfVariant(") == len(_LENIENT)
+        assert not [line for line in text.splitlines() if "Filter" in line and "variant" in line.lower()]
+
+
 def test_dictionaries_are_broadcast(spark, folder):
     assert "BroadcastHashJoin" in plan(reports.events_per_country_named(spark, folder))
     assert "BroadcastHashJoin" in plan(reports.us_groups_by_state_named(spark, folder))
