@@ -33,34 +33,27 @@ def _stream_archive(args: argparse.Namespace) -> None:
 
 def _stream_tables(args: argparse.Namespace) -> None:
     from rsvpflow.sources.log import read_log_stream
-    from rsvpflow.streaming.tables import (ServingTables, prior_tables, start_rejects_stream,
-                                           start_tables_stream)
-    spark = build_session("rsvpflow-tables", rocksdb_state=True)
+    from rsvpflow.streaming.tables import ServingTables, prior_tables, start_tables_stream
+    spark = build_session("rsvpflow-tables")
     tables = ServingTables(spark, args.tables, prior_tables(spark, args.prior))
     source = read_log_stream(spark, args.log, fmt=args.log_format, starting=args.starting,
                              options=dict(args.option))
+    checkpoint = args.checkpoint.rstrip("/")
     if args.starting == "latest" and args.log_format != "kafka":
         from rsvpflow.sources.log import after_positions, fixed_start_positions
         landed = spark.read.format(args.log_format).load(args.log)
-        positions = fixed_start_positions(landed, args.checkpoint.rstrip("/") + "_start_positions")
+        positions = fixed_start_positions(landed, checkpoint + "_start_positions")
         source = after_positions(source, positions)
-    every = None if args.once else args.every
-    checkpoint = args.checkpoint.rstrip("/")
-    queries = [start_tables_stream(source, tables, checkpoint, processing_time=every),
-               start_rejects_stream(source, args.tables.rstrip("/") + "_rejects",
-                                    checkpoint + "_rejects", processing_time=every)]
-    try:
-        if args.once:
-            for query in queries:
-                run_to_end(query)
-        else:
-            spark.streams.awaitAnyTermination()
-            for query in queries:
-                query.stop()
-                if query.exception() is not None:
-                    raise RuntimeError(f"streaming query failed: {query.exception()}")
-    finally:
-        tables.release()
+    run_to_end(start_tables_stream(source, tables, checkpoint, rejects_path=args.tables.rstrip("/") + "_rejects",
+                                   processing_time=None if args.once else args.every))
+
+
+def _lookup(args: argparse.Namespace) -> None:
+    from rsvpflow.plans.lookups import rows_of_lookup
+    from rsvpflow.streaming.tables import ServingTables
+    spark = build_session("rsvpflow-lookup")
+    for row in rows_of_lookup(ServingTables(spark, args.tables, {}).table, args.question, args.key).toJSON().toLocalIterator():
+        print(row)
 
 
 def _publish_feed(args: argparse.Namespace) -> None:
@@ -91,6 +84,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     p.set_defaults(run=_run_reports)
 
+    p = sub.add_parser("lookup", help="answer a lookup from the tables that stream-tables keeps, one JSON row a line")
+    p.add_argument("tables", help="folder of the maintained tables")
+    p.add_argument("question", choices=["countries", "cities", "event", "groups", "events"],
+                   help="all countries; a country's cities; an event; a city's groups; a group's events")
+    p.add_argument("key", nargs="?", help="country code, event id, city or group id")
+    p.set_defaults(run=_lookup)
+
     for name, fn, help_text in [("stream-archive", _stream_archive, "log -> flattened archive"),
                                 ("stream-tables", _stream_tables, "log -> serving tables"),
                                 ("publish-feed", _publish_feed, "landed feed files -> log")]:

@@ -22,25 +22,25 @@ from rsvpflow.plans.reports import (COUNTRY_HOURS, STATE_HOURS, STATE_REPORT_COU
 from rsvpflow.sources.catalog import read_table
 
 
-def _hour_parts(rows: DataFrame) -> DataFrame:
+def hour_parts(rows: DataFrame) -> DataFrame:
     """Add ``_hour`` (hour index) and ``_on_hour`` (t falls exactly on it)."""
     return (rows.withColumn("_hour", F.floor(F.col("t") / F.lit(HOUR_MS)))
             .withColumn("_on_hour", (F.col("t") % F.lit(HOUR_MS)) == 0))
 
 
-def _window_ends(hours: int) -> Column:
+def window_ends(hours: int) -> Column:
     """Window-end hour indexes a partial row contributes to."""
     last = F.when(F.col("_on_hour"), F.lit(hours - 1)).otherwise(F.lit(hours))
     return F.explode(F.sequence(F.col("_hour") + 1, F.col("_hour") + last))
 
 
-def _as_timestamp(hour_index: Column) -> Column:
+def hour_timestamp(hour_index: Column) -> Column:
     return F.timestamp_millis(hour_index * F.lit(HOUR_MS))
 
 
 def report_rows_with_topics(archive: DataFrame) -> DataFrame:
     rows = report_rows(archive).where(in_timestamp_range(F.col("t")))
-    return _hour_parts(filter_has_topics(rows, "group_topics"))
+    return hour_parts(filter_has_topics(rows, "group_topics"))
 
 
 def events_per_country_hourly_of(archive: DataFrame, hours: int = COUNTRY_HOURS) -> DataFrame:
@@ -48,9 +48,9 @@ def events_per_country_hourly_of(archive: DataFrame, hours: int = COUNTRY_HOURS)
     partial = (report_rows_with_topics(archive)
                .groupBy("_hour", "_on_hour", F.col("group_country").alias("country"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    spread = partial.select(_window_ends(hours).alias("_end"), "country", "_n")
+    spread = partial.select(window_ends(hours).alias("_end"), "country", "_n")
     return (spread.groupBy("_end", "country").agg(F.sum("_n").alias("n"))
-            .select(_as_timestamp(F.col("_end")).alias("window_end"), "country", "n"))
+            .select(hour_timestamp(F.col("_end")).alias("window_end"), "country", "n"))
 
 
 def events_per_country_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +65,10 @@ def top_topic_by_country_hourly_of(archive: DataFrame, hours: int = TOPIC_HOURS)
                            F.explode("topics").alias("topic"))
                .groupBy("_hour", "_on_hour", "country", "topic")
                .agg(F.count(F.lit(1)).alias("_n")))
-    spread = partial.select(_window_ends(hours).alias("_end"), "country", "topic", "_n")
+    spread = partial.select(window_ends(hours).alias("_end"), "country", "topic", "_n")
     counts = spread.groupBy("_end", "country", "topic").agg(F.sum("_n").alias("n"))
     top = top_term_by_key(counts.withColumn("_key", F.struct("_end", "country")), "_key")
-    return top.select(_as_timestamp(F.col("_key._end")).alias("window_end"),
+    return top.select(hour_timestamp(F.col("_key._end")).alias("window_end"),
                       F.col("_key.country").alias("country"), "topic", "n")
 
 
@@ -83,10 +83,10 @@ def us_groups_by_state_hourly_of(archive: DataFrame, hours: int = STATE_HOURS,
     rows = filter_country(report_rows_with_topics(archive), country)
     partial = (rows.select("_hour", "_on_hour", F.col("group_state").alias("state"),
                            "group_name").distinct())
-    spread = partial.select(_window_ends(hours).alias("_end"), "state", "group_name").distinct()
+    spread = partial.select(window_ends(hours).alias("_end"), "state", "group_name").distinct()
     return (spread.groupBy("_end", "state")
             .agg(F.sort_array(F.collect_list("group_name")).alias("groups"))
-            .select(_as_timestamp(F.col("_end")).alias("window_end"), "state", "groups"))
+            .select(hour_timestamp(F.col("_end")).alias("window_end"), "state", "groups"))
 
 
 def us_groups_by_state_hourly(spark: SparkSession, folder: str) -> DataFrame:

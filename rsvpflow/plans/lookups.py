@@ -93,6 +93,23 @@ def events_of_group(spark: SparkSession, folder: str,
     return found.select(*extra, "event_id", *DETAIL_COLUMNS)
 
 
+def rows_of_lookup(table: Callable[[str], DataFrame], question: str, key: str | None = None) -> DataFrame:
+    """Answer one of the five lookups; ``table`` gives a serving table by name.
+
+    A question other than ``countries`` needs a key.
+    """
+    if question == "countries":
+        return distinct_keys(table("cities_by_country"), "country")
+    if key is None:
+        raise ValueError(f"{question} needs a key")
+    name, column, columns = {
+        "cities": ("cities_by_country", "country", ["city"]),
+        "event": ("events_by_id", "event_id", DETAIL_COLUMNS),
+        "groups": ("groups_by_city", "city", ["city", "group_name", "group_id"]),
+        "events": ("events_by_group", "group_id", ["event_id", *DETAIL_COLUMNS])}[question]
+    return lookup_rows(table(name), column, int(key) if column == "group_id" else key).select(*columns)
+
+
 def event_details_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every maintained event as the JSON object the event lookup serves."""
     events = merged_events(spark, folder)

@@ -72,12 +72,13 @@ def start_feed_publisher(feed_stream: DataFrame, sink: str, checkpoint: str, *,
                          quarantine: str | None = None, processing_time: str | None = None):
     """Publish newly landed feed lines continuously (``availableNow`` by default).
 
-    ``feed_stream`` comes from :func:`rsvpflow.sources.feed.read_feed_stream`.
+    ``feed_stream`` comes from :func:`rsvpflow.sources.feed.read_feed_stream`, or
+    has lines that are numbered already (``file_name``, ``line_no``, ``line``).
     Lines that are not one JSON object go to ``quarantine``, when given, with
     their file and line number.
     """
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(numbered_lines(batch)).persist()
+        classified = classify_lines(numbered_lines(batch) if "block" in batch.columns else batch).persist()
         try:
             publish(classified, sink, fmt=fmt, options=options, batch_id=batch_id)
             if quarantine:

@@ -1,22 +1,17 @@
-"""Maintaining the four serving tables from the log, incrementally.
-
-Each table is its prior state (never changed) plus the rows the log adds.
-First-write-wins is kept by Structured Streaming state: one streaming
-aggregation, keyed by (table, key), holds for every key the least record seen
-so far under ``(timestamp, rsvp_id, partition, offset)`` and its payload.  In
-update mode each micro-batch emits only the keys whose first record changed
-(a new key, or an earlier record arriving late), so the cost of a batch
-depends on the batch, not on the size of the tables.  The state never expires,
-as a stored row never does.
-
-Each micro-batch then drops keys the prior table already has (the prior keys
-are cached once per run) and writes the rest into a folder named after the
-batch, replacing it on a replay.  The table is read back as the prior rows
-plus, per key, the earliest stored row, so the result does not depend on
-arrival order, and a replayed or re-run batch changes nothing.
-
-For large state use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+"""Keeping the four serving tables ready for lookups while the log streams in.
+
+Each micro-batch is decoded once.  Its refused records go to a reject folder;
+of the others, the first record of every key of every table is stored in a new
+folder.  A table is the union of such folders, the prior tables being the first,
+and of a key the least record under ``(timestamp, rsvp_id, partition, offset)``
+counts; prior rows come before all.  So the result depends neither on the order
+of records nor on how they were cut into batches.
+
+All four tables are published together, as one version.  A lookup reads the
+folders of the latest version, whatever the stream does meanwhile.  A batch that
+runs again after a restart is skipped if its version is out, else stored anew.
+Folders of similar size are merged, so their number grows with the logarithm of
+the table.
 """
 
 from __future__ import annotations
@@ -24,7 +19,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,16 +35,17 @@ from rsvpflow.session import new_run_folder
 from rsvpflow.sources.catalog import read_table, table_stream_path
 from rsvpflow.sources.log import (after_positions, fixed_start_positions, landed_log_spread,
                                   read_log_stream)
-from rsvpflow.streaming.sinks import files_for, read_folder, run_to_end, write_batch
+from rsvpflow.sources.versions import Folder, latest_version, publish_version, read_folders
+from rsvpflow.streaming.sinks import files_for, run_to_end, write_batch
 
-ORDER_SCHEMA = "ingest_ts timestamp, rsvp_id bigint, partition int, offset bigint"
-STORED_SCHEMA = ("table string, event_id string, event_name string, event_time bigint, "
-                 "group_id bigint, group_name string, country string, city string, "
-                 "group_topics array<string>, " + ORDER_SCHEMA)
 PAYLOAD = {"event_id": "string", "event_name": "string", "event_time": "bigint", "group_id": "bigint",
            "group_name": "string", "country": "string", "city": "string", "group_topics": "array<string>"}
+ORDER_TYPES = {"ingest_ts": "timestamp", "rsvp_id": "bigint", "partition": "int", "offset": "bigint"}
+STORED_SCHEMA = ", ".join(["table string", *[f"{name} {kind}" for name, kind in {**PAYLOAD, **ORDER_TYPES}.items()]])
 # Columns that take part in some table's key, with their types.
 KEY_COLUMNS = {"event_id": "string", "group_id": "bigint", "city": "string", "country": "string"}
+# A folder is merged with the one before it unless that is more than so many times as large.
+MERGE_RATIO = 4
 
 CITIES = "cities_by_country"
 # name: (key columns, columns of the served table, schema of the served table)
@@ -62,45 +57,86 @@ TABLES = {
 }
 PRIOR_NAMES = {"events_by_id": "prior_events", "groups_by_city": "prior_groups",
                CITIES: "prior_cities"}
+SERVED_COLUMNS = ["country", "city", "group_id", "event_id", "event_name", "event_time", "group_name", "group_topics"]
+
+
+def _only(columns: Sequence[str], types: dict[str, str]) -> Column:
+    """A struct of all columns in ``types``, null where not in ``columns``."""
+    return F.struct(*[(F.col(c) if c in columns else F.lit(None).cast(t)).alias(c)
+                      for c, t in types.items()])
+
+
+def _first(records: DataFrame) -> DataFrame:
+    """Of each table's key, the least of ``(table, key, p, o)`` records, as stored."""
+    return (records.groupBy("table", "key").agg(F.min_by("p", "o").alias("p"), F.min("o").alias("o"))
+            .select("table", "p.*", "o.*"))
+
+
+def first_records(rows: DataFrame) -> DataFrame:
+    """Per (table, key): the least of the serving rows and the table's own columns of it.
+
+    Every row is keyed once per table; the keys share one struct type, so a
+    single aggregation serves the four tables.
+    """
+    keyed = F.array(*[F.struct(F.lit(name).alias("table"), _only(key, KEY_COLUMNS).alias("key"),
+                               _only(columns, PAYLOAD).alias("p"))
+                      for name, (key, columns, _) in TABLES.items()])
+    return _first(rows.select(F.inline(keyed), F.struct(*FIRST_ORDER).alias("o")))
+
+
+def _merged(stored: DataFrame) -> DataFrame:
+    """One row per key from several folders' rows."""
+    key = F.lit(None)
+    for name, (columns, _, _) in TABLES.items():
+        key = F.when(F.col("table") == name, _only(columns, KEY_COLUMNS)).otherwise(key)
+    return _first(stored.select("table", key.alias("key"), F.struct(*PAYLOAD).alias("p"), F.struct(*FIRST_ORDER).alias("o")))
 
 
 class ServingTables:
-    """Locations of the maintained tables and their prior states."""
+    """The maintained tables below ``root``; ``priors`` hold rows from before the log."""
 
     def __init__(self, spark: SparkSession, root: str, priors: dict[str, DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.priors = priors
-        self._prior_keys: dict[str, DataFrame] = {}
-
-    @property
-    def changes_path(self) -> str:
-        """Folder of stored first records, partitioned by table and batch."""
-        return f"{self.root}/first_records"
-
-    def prior(self, name: str, columns: Sequence[str]) -> DataFrame | None:
-        prior = self.priors.get(name)
-        return None if prior is None else prior.select(*columns)
-
-    def prior_keys(self, name: str) -> DataFrame | None:
-        """Distinct keys of a prior table, cached for the life of the stream."""
-        if name not in self._prior_keys:
-            keys = self.prior(name, TABLES[name][0])
-            self._prior_keys[name] = None if keys is None else \
-                keys.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        return self._prior_keys[name]
-
-    def release(self) -> None:
-        for keys in self._prior_keys.values():
-            if keys is not None:
-                keys.unpersist()
-        self._prior_keys.clear()
-
-    def stored(self, name: str) -> DataFrame:
-        """Rows the log added so far to one table, every batch, with their order columns."""
-        columns = TABLES[name][1]
-        stored = read_folder(self.spark, self.changes_path, STORED_SCHEMA)
-        return stored.where(F.col("table") == F.lit(name)).select(*columns, *FIRST_ORDER)
+
+    def _store(self, rows: DataFrame) -> Folder:
+        path = f"{self.root}/rows/{uuid.uuid4().hex}"
+        rows.sortWithinPartitions("table", *KEY_COLUMNS).write.parquet(path)
+        return Folder("all", path, self.spark.read.parquet(path).count())
+
+    def prepare(self) -> None:
+        """Publish the prior rows as the first version, unless there is one."""
+        if latest_version(self.spark, self.root)[0] >= 0:
+            return
+        rows = self.spark.createDataFrame([], STORED_SCHEMA)
+        for name, prior in self.priors.items():
+            rows = rows.unionByName(prior.select(F.lit(name).alias("table"), *TABLES[name][1]), allowMissingColumns=True)
+        publish_version(self.spark, self.root, 0, [self._store(_merged(rows))])
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Publish the tables with one micro-batch's first records."""
+        folders = [*latest_version(self.spark, self.root)[1], self._store(changes)]
+        while len(folders) > 1 and folders[-2].rows <= MERGE_RATIO * folders[-1].rows:
+            folders[-2:] = [self._store(_merged(read_folders(self.spark, folders[-2:], STORED_SCHEMA)))]
+        publish_version(self.spark, self.root, batch_id + 1, folders)
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether a version with this micro-batch is out."""
+        return latest_version(self.spark, self.root)[0] > batch_id
+
+    def served(self) -> DataFrame:
+        """All rows of the four tables of the latest version: ``table_name`` and all their columns."""
+        self.prepare()
+        stored = read_folders(self.spark, latest_version(self.spark, self.root)[1], STORED_SCHEMA)
+        return _merged(stored).select(F.col("table").alias("table_name"), *SERVED_COLUMNS)
+
+    def table(self, name: str) -> DataFrame:
+        """The table ``name`` of the latest version; a filter on its key reaches the scan."""
+        self.prepare()
+        key, columns, _ = TABLES[name]
+        stored = read_folders(self.spark, latest_version(self.spark, self.root)[1], STORED_SCHEMA).where(F.col("table") == name)
+        return first_per_key(stored, key, FIRST_ORDER, [c for c in columns if c not in key]).select(*columns)
 
     def snapshot_all(self, root: str) -> None:
         """Write every served table below ``root``, where the lookups can read it."""
@@ -111,154 +147,57 @@ class ServingTables:
         """Write the served table ``name`` as a key-ordered snapshot at ``path``."""
         write_snapshot(self.table(name), TABLES[name][0], path, files)
 
-    def table(self, name: str) -> DataFrame:
-        """The served table: prior rows plus the earliest stored row per new key."""
-        key, columns, _ = TABLES[name]
-        payload = [c for c in columns if c not in key]
-        added = first_per_key(self.stored(name), key, FIRST_ORDER, payload).select(*columns)
-        prior = self.prior(name, columns)
-        if prior is None:
-            return added
-        if name == CITIES:
-            prior = prior.distinct()
-        return prior.unionByName(added.join(prior.select(*key), list(key), "left_anti"))
-
-
-def _only(columns: Sequence[str], types: dict[str, str]) -> Column:
-    """A struct of all columns in ``types``, null where not in ``columns``."""
-    return F.struct(*[(F.col(c) if c in columns else F.lit(None).cast(t)).alias(c)
-                      for c, t in types.items()])
-
-
-def _key(name: str) -> Column:
-    """The key of one table as a struct of all key columns, unused ones null."""
-    return _only(TABLES[name][0], KEY_COLUMNS)
-
 
 def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
-                   files: int | None = None) -> None:
-    """Write a served table as a compact snapshot, range-partitioned on its key.
+                   files: int | None = None, least_files: int = 1) -> None:
+    """Write a table range-partitioned on its key and sorted inside; ``path`` must be a new folder.
 
-    Each file then covers a key range and is sorted inside, so the Parquet
-    statistics let a lookup by key skip nearly every file and row group.
-    The stored first records accumulate one folder per micro-batch; a
-    periodic snapshot keeps lookups cheap.  ``path`` must be a new folder.
+    A lookup by key then skips nearly every file and row group.  Counting and
+    sampling the rows for the ranges would compute the table again, so it is
+    stored as it comes first.
     """
-    n = files or files_for(table)
-    (table.repartitionByRange(n, *key).sortWithinPartitions(*key)
+    spark = table.sparkSession
+    as_it_comes = new_run_folder(spark, "unordered")
+    table.write.parquet(as_it_comes)
+    rows = spark.read.schema(table.schema).parquet(as_it_comes)
+    (rows.repartitionByRange(files or max(least_files, files_for(rows)), *key).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(path))
 
 
-def first_records(log: DataFrame) -> DataFrame:
-    """Per (table, key): the least tabled record so far and its payload.
-
-    Every record is keyed once per table and carries that table's own columns
-    only; the keys share one struct type so a single aggregation serves the
-    four tables.  Works on a batch or a stream;
-    on a stream it is a stateful aggregation holding one candidate per key.
-    """
-    rows = serving_rows(parsed_log(log))
-    keyed = F.array(*[F.struct(F.lit(name).alias("table"), _key(name).alias("key"),
-                               _only(columns, PAYLOAD).alias("p"))
-                      for name, (_, columns, _) in TABLES.items()])
-    order = F.struct(*[F.col(c) for c in FIRST_ORDER])
-    return (rows.select(F.inline(keyed), order.alias("o"))
-            .groupBy("table", "key")
-            .agg(F.min_by("p", "o").alias("p"), F.min("o").alias("o")))
-
-
-def changes_batch(changes: DataFrame, batch_id: int, tables: ServingTables) -> None:
-    """Store one micro-batch of changed first records of all tables in one write.
-
-    The batch is cached first: each table reads it, and the stateful plan
-    behind it must run once per batch.
-    """
-    changes = changes.persist()
-    parts = []
-    for name, (key, _, _) in TABLES.items():
-        rows = (changes.where(F.col("table") == F.lit(name))
-                .select("table", *[F.col(f"p.{c}").alias(c) for c in PAYLOAD],
-                        *[F.col(f"o.{c}").alias(c) for c in FIRST_ORDER]))
-        prior_keys = tables.prior_keys(name)
-        if prior_keys is not None:
-            rows = rows.join(prior_keys, list(key), "left_anti")
-        parts.append(rows)
-    stored = parts[0]
-    for part in parts[1:]:
-        stored = stored.unionByName(part)
+def tables_batch(batch: DataFrame, batch_id: int, tables: ServingTables, rejects_path: str | None = None) -> None:
+    """Add one micro-batch of log records to the tables; refused ones go to ``rejects_path``, with the reason."""
+    if tables.holds(batch_id):
+        return
+    records = classify(parsed_log(batch)).persist()
     try:
-        write_batch(stored, tables.changes_path, batch_id, ["table"])
+        if rejects_path:
+            _, refused = split_rejects(records, for_tables=True)
+            write_batch(refused.select("partition", "offset", "timestamp", "reason"), rejects_path, batch_id)
+        tables.add(first_records(serving_rows(records)), batch_id)
     finally:
-        changes.unpersist()
-
-
-def rejects_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Record the records of one micro-batch that the tables refuse, with the reason."""
-    _, refused = split_rejects(classify(parsed_log(batch)), for_tables=True)
-    write_batch(refused.select("partition", "offset", "timestamp", "reason"), path, batch_id)
-
-
-def _trigger(writer, processing_time: str | None):
-    return writer.trigger(processingTime=processing_time) if processing_time else \
-        writer.trigger(availableNow=True)
+        records.unpersist()
 
 
 def start_tables_stream(log_stream: DataFrame, tables: ServingTables, checkpoint: str, *,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Start the stateful log-to-tables stream (``availableNow`` unless ``processing_time``).
-
-    Its input is aggregated, so refused records are recorded by a second
-    stream over the same source, :func:`start_rejects_stream`.
-    """
-    writer = (first_records(log_stream).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: changes_batch(df, bid, tables))
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, processing_time).start()
-
-
-def start_rejects_stream(log_stream: DataFrame, rejects_path: str, checkpoint: str, *,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream recording records the tables refuse, with their reason."""
-    writer = (log_stream.writeStream
-              .foreachBatch(lambda df, bid: rejects_batch(df, bid, rejects_path))
+                        rejects_path: str | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Start the log-to-tables stream (``availableNow`` unless ``processing_time``)."""
+    tables.prepare()
+    writer = (log_stream.writeStream.foreachBatch(lambda df, bid: tables_batch(df, bid, tables, rejects_path))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, processing_time).start()
-
-
-def tables_batch(batch: DataFrame, batch_id: int, tables: ServingTables, rejects_path: str) -> None:
-    """Apply one batch of log records directly, without stream state.
-
-    Candidates that are not earlier than what the table already stores for
-    their key are dropped, so re-applying a batch changes nothing.
-    """
-    rejects_batch(batch, batch_id, rejects_path)
-    changes = first_records(batch)
-    for name, (key, _, _) in TABLES.items():
-        held = (tables.stored(name).groupBy(*key)
-                .agg(F.min(F.struct(*[F.col(c) for c in FIRST_ORDER])).alias("_held"))
-                .select(F.lit(name).alias("table"), _key(name).alias("key"), "_held"))
-        changes = (changes.join(held, ["table", "key"], "left")
-                   .where(F.col("_held").isNull() | (F.col("o") < F.col("_held")))
-                   .drop("_held"))
-    changes_batch(changes, batch_id, tables)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
 
 
 def prior_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, prior) for name, prior in PRIOR_NAMES.items()}
 
 
-def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
-                  starting: str = "earliest") -> DataFrame:
-    """Maintain the four tables from the folder's log; return events by id.
-
-    Each run leaves all tables, prior rows included, in a new folder
-    ``<work>/served-<run>/<table>``, which the lookups can read.
+def streamed_tables(spark: SparkSession, folder: str, run: str, starting: str = "earliest") -> ServingTables:
+    """The four tables after the folder's whole log was streamed into them, below ``run``.
 
     ``starting="latest"`` skips the records present at first launch, as a
     consumer started at the latest offset would; the start positions are
     stored with the checkpoint so a restart keeps them.
     """
-    run = work or new_run_folder(spark, "log-to-tables")
     tables = ServingTables(spark, f"{run}/tables", prior_tables(spark, folder))
     source = read_log_stream(spark, table_stream_path(folder, "rsvp_log"),
                              spread=landed_log_spread(spark, folder))
@@ -266,11 +205,28 @@ def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
         positions = fixed_start_positions(read_table(spark, folder, "rsvp_log"),
                                           f"{run}/_start_positions")
         source = after_positions(source, positions)
-    try:
-        run_to_end(start_tables_stream(source, tables, f"{run}/_checkpoint"))
-        run_to_end(start_rejects_stream(source, f"{run}/rejects", f"{run}/_checkpoint_rejects"))
-    finally:
-        tables.release()
+    run_to_end(start_tables_stream(source, tables, f"{run}/_checkpoint", rejects_path=f"{run}/rejects"))
+    return tables
+
+
+def live_tables(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every row that lookups get once the folder's log has been streamed into the tables."""
+    return streamed_tables(spark, folder, work or new_run_folder(spark, "live-tables")).served()
+
+
+def stored_tables(spark: SparkSession, folder: str, work: str | None = None, starting: str = "earliest") -> str:
+    """Stream the folder's log into the tables and write them, key-ordered, to a new folder, which is returned."""
+    run = work or new_run_folder(spark, "log-to-tables")
     served = f"{run}/served-{uuid.uuid4().hex[:12]}"
-    tables.snapshot_all(served)
-    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{served}/events_by_id")
+    streamed_tables(spark, folder, run, starting).snapshot_all(served)
+    return served
+
+
+def log_to_tables(spark: SparkSession, folder: str, work: str | None = None,
+                  starting: str = "earliest") -> DataFrame:
+    """Maintain the four tables from the folder's log; return events by id.
+
+    Each run leaves all tables, prior rows included, in a new folder
+    ``<work>/served-<run>/<table>``, which the lookups can read.
+    """
+    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{stored_tables(spark, folder, work, starting)}/events_by_id")

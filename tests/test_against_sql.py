@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from rsvpflow.plans import (archive_sql, attendance, backfill, event_changes, ingest, log_audit, log_reports,
-                            log_sql, lookups, member_sql, quality, related, reports, serving)
+from rsvpflow.plans import (archive_days, archive_sql, attendance, backfill, event_changes, flow_sql, ingest, log_audit, log_reports,
+                            log_sql, lookups, member_sql, quality, related, reports, responses, serving)
 from rsvpflow.sources import archive_csv
 from rsvpflow.streaming import archive as stream_archive
 from rsvpflow.streaming import hourly as stream_hourly
+from rsvpflow.streaming import live_reports
 from rsvpflow.streaming import metrics as stream_metrics
 from rsvpflow.streaming import publish as stream_publish
 from rsvpflow.streaming import tables as stream_tables
@@ -75,6 +76,10 @@ CASES = {
     "event_attendance_by_country": (attendance.event_attendance_by_country, member_sql.EVENT_ATTENDANCE_BY_COUNTRY_SQL),
     "event_versions": (event_changes.event_versions, member_sql.EVENT_VERSIONS_SQL),
     "related_groups": (related.related_groups, member_sql.RELATED_GROUPS_SQL),
+    "live_tables": (stream_tables.live_tables, flow_sql.LIVE_TABLES_SQL),
+    "live_reports": (live_reports.live_reports, flow_sql.LIVE_REPORTS_SQL),
+    "archive_backfill": (archive_days.archive_backfill, flow_sql.ARCHIVE_BACKFILL_SQL),
+    "event_search": (responses.event_search, flow_sql.EVENT_SEARCH_SQL),
     "double_bookings": (event_changes.double_bookings, member_sql.DOUBLE_BOOKINGS_SQL),
 }
 

@@ -44,4 +44,3 @@ def test_streamed_tables_are_unique_on_their_key(spark, folder, scratch_dir):
     run_to_end(start_tables_stream(source, tables, f"{scratch_dir}/ck"))
     for name, (key, _, _) in TABLES.items():
         assert duplicated_keys(tables.table(name), key) == 0, name
-    tables.release()

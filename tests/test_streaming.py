@@ -201,37 +201,31 @@ def test_running_counts_resume_after_a_restart(spark, scratch_dir):
         sorted_rows(hourly.read_hourly(spark, f"{once}/counts"))
 
 
-def test_tables_stream_on_the_rocksdb_state_store(spark, scratch_dir):
-    from rsvpflow.session import ROCKSDB_STATE_STORE
-    key, provider = next(iter(ROCKSDB_STATE_STORE.items()))
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, provider)
-    try:
-        log_dir = f"{scratch_dir}/log"
-        land(log_dir, "a.parquet", records(range(0, 5)), 1)
-        land(log_dir, "b.parquet", records(range(5, 10)), 2)
-        tables = ServingTables(spark, f"{scratch_dir}/tables", {})
-        tables_stream(spark, log_dir, tables, scratch_dir)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    rows = serving_rows(parsed_log(edge_log(spark)))
-    assert sorted_rows(tables.table("events_by_id")) == sorted_rows(serving.events_by_id_of(rows))
+def test_tables_batch_decodes_once_and_aggregates_before_the_shuffle(spark, scratch_dir):
+    from rsvpflow.streaming.tables import first_records
+    plan = first_records(serving_rows(parsed_log(edge_log(spark))))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and "partial_min_by" in plan
 
 
-def test_tables_stream_aggregates_partially_before_the_state_store(spark, scratch_dir):
-    import contextlib
-    import io
+def test_every_version_is_whole_and_keeps_earlier_keys(spark, scratch_dir):
+    from rsvpflow.sources.versions import latest_version, read_folders
+    from rsvpflow.streaming.tables import STORED_SCHEMA
     log_dir = f"{scratch_dir}/log"
-    land(log_dir, "a.parquet", records(range(0, 10)), 1)
     tables = ServingTables(spark, f"{scratch_dir}/tables", {})
-    query = start_tables_stream(read_log_stream(spark, log_dir), tables, f"{scratch_dir}/ck")
-    run_to_end(query)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        query.explain()
-    text = out.getvalue()
-    assert "StateStoreSave" in text and "partial_min_by" in text
-    assert text.index("StateStoreSave") < text.index("partial_min_by")
+    before, readers = set(), []
+    for order in range(5):
+        land(log_dir, f"{order}.parquet", records(range(2 * order, 2 * order + 2)), order + 1)
+        tables_stream(spark, log_dir, tables, scratch_dir)
+        rows = tables.served().collect()
+        events = {r.event_id for r in rows if r.table_name == "events_by_id"}
+        cities = {(r.country, r.city) for r in rows if r.table_name == "cities_by_country"}
+        groups = {(r.city, r.group_id) for r in rows if r.table_name == "groups_by_city"}
+        for r in rows:
+            if r.table_name == "events_by_group":
+                assert r.event_id in events and (r.country, r.city) in cities and (r.city, r.group_id) in groups
+        assert before <= events
+        before = events
+        readers.append((read_folders(spark, latest_version(spark, tables.root)[1], STORED_SCHEMA), rows))
+    version, folders = latest_version(spark, tables.root)
+    assert version == 5 and len(folders) < 5  # small folders were merged
+    assert readers[0][0].count() == len(readers[0][1])  # a reader of the first version still has it
