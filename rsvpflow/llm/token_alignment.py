@@ -12,10 +12,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,15 @@ from rsvpflow.llm.storage import stored
 from rsvpflow.llm.words import text_slices
 
 _WORDS = re.compile(r"(?<=\S)(?= \s*\S)")
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 400_000
+_WORDS_AT_ONCE = 2_000
+# Words of up to so many tokens of A times tokens of B have all their links listed at once.
+_SHORT = 400
 _SLICE_BYTES = 1 << 20
 # Rows of the table of pairs that a task holds at a time, and at most one token's pairs more.
 PAIRS_AT_ONCE = 2_000_000
+# Stands for a word that a tokenizer changes.
+_CHANGED = (0, 0, 0, b"", b"", "")
 _ALIGNED = ("digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "pairs binary, times binary")
 
@@ -60,61 +66,93 @@ class TokenAligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
         self.known: dict[str, tuple | None] = {}
+        self.ones: dict[int, bytes] = {}
 
     def _groups(self, word: str, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]] | None:
         """Tokens of A and B between places where both end; None where one doesn't give the text back."""
         text = word.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
+        bytes_a, bytes_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
             return None
-        groups, at_b, end_b, own_a, own_b, end_a = [], 0, 0, [], [], 0
-        for token in a:
-            own_a.append(token)
-            end_a += len(self.a_bytes[token])
+        groups, from_a, from_b, at_b, end_a, end_b = [], 0, 0, 0, 0, 0
+        for at_a, token in enumerate(bytes_a, 1):
+            end_a += len(token)
             while end_b < end_a:
-                own_b.append(b[at_b])
-                end_b += len(self.b_bytes[b[at_b]])
+                end_b += len(bytes_b[at_b])
                 at_b += 1
             if end_a == end_b:
-                groups.append((own_a, own_b))
-                own_a, own_b = [], []
+                groups.append((a[from_a:at_a], b[from_b:at_b]))
+                from_a, from_b = at_a, at_b
         return groups
 
     def _aligned(self, word: str, a: list[int], b: list[int]) -> tuple | None:
+        """Numbers of tokens and groups, pairs with their times, and the groups as text."""
         groups = self._groups(word, a, b)
         if groups is None:
             return None
-        pairs: Counter[int] = Counter()
-        for own_a, own_b in groups:
-            if len(own_a) == len(own_b) == 1:
-                pairs[own_a[0] * self.b_size + own_b[0]] += 1
-            else:
-                for (x, times_x), (y, times_y) in product(Counter(own_a).items(), Counter(own_b).items()):
-                    pairs[x * self.b_size + y] += times_x * times_y
-        return (len(a), len(b), len(groups), np.fromiter(pairs.keys(), np.int64, len(pairs)).tobytes(),
-                np.fromiter(pairs.values(), np.int64, len(pairs)).tobytes(),
-                ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
+        shown = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else f"{','.join(map(str, x))}|{','.join(map(str, y))}"
+                          for x, y in groups])
+        size = self.b_size
+        if len(a) * len(b) <= _SHORT:
+            pairs = [x * size + y for own_a, own_b in groups for x in own_a for y in own_b]
+            if len(set(pairs)) == len(pairs):
+                return len(a), len(b), len(groups), array("q", pairs).tobytes(), self._once(len(pairs)), shown
+        times: Counter[int] = Counter()
+        for own_a, own_b in groups:  # a long group has many links, but no more pairs than the vocabularies allow
+            for (x, times_x), (y, times_y) in product(Counter(own_a).items(), Counter(own_b).items()):
+                times[x * size + y] += times_x * times_y
+        return len(a), len(b), len(groups), array("q", times).tobytes(), array("q", times.values()).tobytes(), shown
+
+    def _once(self, count: int) -> bytes:
+        """The times of pairs that are linked once each, shared by all words."""
+        return self.ones.setdefault(count, array("q", [1] * count).tobytes())
+
+    def _learn(self, words: Iterable[str]) -> None:
+        new = list({word for word in words if word not in self.known})
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            part = new[start:start + _WORDS_AT_ONCE]
+            encoded = self.a.encode_batch_fast(part, add_special_tokens=False)
+            for word, encoding, b in zip(part, encoded, self.b.encode([word[1:] for word in part], num_threads=1)):
+                self.known[word] = self._aligned(word, encoding.ids, b)
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Of each text: numbers of A tokens, B tokens and groups, digest of the groups, pairs and their times in it."""
         split = [_WORDS.split(" " + text) if text else [] for text in texts]
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for encoding, word, b in zip(self.a.encode_batch(new, add_special_tokens=False), new,
-                                     self.b.encode([word[1:] for word in new], num_threads=1) if new else []):
-            self.known[word] = self._aligned(word, encoding.ids, b)
-        for words in split:
-            found = [self.known[word] for word in words]
-            if not found or None in found:
+        distinct = dict.fromkeys(chain.from_iterable(split))
+        self._learn(distinct)
+        found = [self.known[word] or _CHANGED for word in distinct]
+        code_of = {word: code for code, word in enumerate(distinct)}
+        codes = np.fromiter(map(code_of.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = np.fromiter(map(len, split), np.int64)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        n_a, n_b, n_groups, pairs, times, groups = zip(*found) if found else ([], [], [], [], [], [])
+        sums = [np.bincount(text, np.array(column, np.float64)[codes], len(texts)).astype(np.int64).tolist()
+                for column in (n_a, n_b, n_groups)]
+        changed = np.bincount(text, (np.array(n_a, np.int64) == 0)[codes], len(texts)) > 0
+
+        # the pairs of all texts, put together and ordered by text and pair
+        held = np.fromiter(map(len, pairs), np.int64) // 8
+        counts = held[codes]
+        at = np.repeat((np.cumsum(held) - held)[codes] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        span = len(self.a_bytes) * self.b_size
+        keys = np.repeat(text, counts) * span + np.frombuffer(b"".join(pairs), np.int64)[at]
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys = keys[starts]
+        total = np.add.reduceat(np.frombuffer(b"".join(times), np.int64)[at][order], starts) if len(starts) else keys
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * span)
+        ends = np.cumsum(sizes)
+        for i in range(len(texts)):
+            if not sizes[i] or changed[i]:
                 yield 0, 0, 0, "", b"", b""
                 continue
-            n_a, n_b, n_groups, pairs, times, groups = zip(*found)
-            pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            times = np.frombuffer(b"".join(times), np.int64)
-            total = np.zeros(len(pairs), np.int64)
-            np.add.at(total, place, times)
-            yield (sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(groups).encode()).hexdigest(),
-                   pairs.tobytes(), total.tobytes())
+            shown = ";".join([groups[code] for code in codes[ends[i] - sizes[i]:ends[i]].tolist()])
+            own = slice(bounds[i], bounds[i + 1])
+            yield (*(column[i] for column in sums), hashlib.sha256(shown.encode()).hexdigest(),
+                   (keys[own] - i * span).tobytes(), total[own].tobytes())
 
 
 def aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
