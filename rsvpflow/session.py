@@ -19,7 +19,7 @@ DEFAULT_CONF = {
 
 
 # State store that keeps streaming state in RocksDB on local disk, checkpointed
-# to the checkpoint folder: for the serving tables' never-expiring keys.
+# to the checkpoint folder: for aggregations over many keys.
 ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -31,7 +31,7 @@ def build_session(app_name: str = "rsvpflow", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs expect.
 
     ``rocksdb_state`` keeps streaming state in RocksDB instead of executor
-    memory, for the large, never-expiring key sets of the serving tables.
+    memory, for streaming aggregations over many keys.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
