@@ -20,6 +20,7 @@ from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,11 +30,12 @@ from rsvpflow.llm.storage import stored
 from rsvpflow.llm.words import text_slices
 
 _WORDS = re.compile(r"(?<=\S)(?= \s*\S)")
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 2_000
 # Words of up to so many tokens of A times tokens of B have all their links listed at once.
 _SHORT = 400
 _SLICE_BYTES = 1 << 20
+_PAIR_BYTES = 4 << 20
 # Rows of the table of pairs that a task holds at a time, and at most one token's pairs more.
 PAIRS_AT_ONCE = 2_000_000
 # Stands for a word that a tokenizer changes.
@@ -180,17 +182,28 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return texts.select("text", "copies", F.sha2("text", 256).alias("digest")).mapInArrow(align, _ALIGNED)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose ``pairs`` take about ``_PAIR_BYTES`` together; one longer row stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("pairs")).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + _PAIR_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, docs)``: how many documents hold each pair of ids linked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             held = [np.frombuffer(pairs.as_py(), np.int64) for pairs in batch.column("pairs")]
-            if held:
-                pairs, place = np.unique(np.concatenate(held), return_inverse=True)
-                docs = np.zeros(len(pairs), np.int64)
-                np.add.at(docs, place, np.repeat(batch.column("copies").to_numpy(), [len(own) for own in held]))
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
+            pairs, place = np.unique(np.concatenate(held), return_inverse=True)
+            docs = np.zeros(len(pairs), np.int64)
+            np.add.at(docs, place, np.repeat(batch.column("copies").to_numpy(), [len(own) for own in held]))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
 
     return (aligned.select("copies", "pairs").mapInArrow(count, "pair long, docs long")
             .groupBy("pair").agg(F.sum("docs").alias("docs")))
@@ -214,17 +227,16 @@ def _measured(aligned: DataFrame, pairs: np.ndarray, docs: np.ndarray, b_size: i
     best = docs == np.repeat(np.maximum.reduceat(docs, starts), np.diff(starts, append=len(pairs)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             rows = []
             for own, times in zip(batch.column("pairs"), batch.column("times")):
                 own, times = np.frombuffer(own.as_py(), np.int64), np.frombuffer(times.as_py(), np.int64)
                 inside = slice(*np.searchsorted(own, [pairs[0], pairs[-1] + 1]))
                 at, times = np.searchsorted(pairs, own[inside]), times[inside]
                 rows.append((int(times[best[at]].sum()), int((times * docs[at]).sum())))
-            if rows:
-                n_best, count_sum = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(n_best), pa.array(count_sum)],
-                                                 names=["digest", "n_best", "count_sum"])
+            n_best, count_sum = zip(*rows)
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(n_best), pa.array(count_sum)],
+                                             names=["digest", "n_best", "count_sum"])
 
     return aligned.select("digest", "pairs", "times").mapInArrow(measure, "digest string, n_best long, count_sum long")
 
