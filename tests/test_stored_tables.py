@@ -61,3 +61,18 @@ def test_publish_command(spark, scratch_dir):
                        "--quarantine", f"{scratch_dir}/refused", "--once"])
     assert [bytes(r.value) for r in spark.read.parquet(f"{scratch_dir}/log").collect()] == [b'{"rsvp_id": 1}']
     assert spark.read.parquet(f"{scratch_dir}/refused").count() == 1
+
+
+def test_lookup_command_reads_the_maintained_tables(spark, scratch_dir, capsys):
+    import json
+
+    from rsvpflow.streaming.tables import ServingTables, prior_tables
+    folder = os.path.join(data_root(), "sf0.001")
+    ServingTables(spark, scratch_dir, prior_tables(spark, folder)).prepare()
+    event = spark.read.parquet(f"{folder}/prior_events.parquet").first()
+    capsys.readouterr()
+    command_line.main(["lookup", scratch_dir, "event", event.event_id])
+    answer = json.loads(capsys.readouterr().out)
+    assert answer["event_name"] == event.event_name and answer["city"] == event.city
+    with pytest.raises(ValueError):
+        command_line.main(["lookup", scratch_dir, "cities"])
