@@ -4,7 +4,7 @@ Each distinct text is tokenised and aligned once, however often it occurs, and
 its token pairs count as often as it does.  A text is cut into groups of tokens
 where tokens of both end; all tokens of a group are linked.  Neither tokenizer
 joins text across a space that follows another character, so the words between
-such spaces are aligned once and remembered.
+such spaces are aligned once for many texts.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, product
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +29,13 @@ from rsvpflow.llm.storage import stored
 from rsvpflow.llm.words import text_slices
 
 _WORDS = re.compile(r"(?<=\S)(?= \s*\S)")
-_REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 2_000
-# Words of up to so many tokens of A times tokens of B have all their links listed at once.
+# Groups of up to so many links have them listed one by one.
 _SHORT = 400
 _SLICE_BYTES = 1 << 20
 _PAIR_BYTES = 4 << 20
 # Rows of the table of pairs that a task holds at a time, and at most one token's pairs more.
 PAIRS_AT_ONCE = 2_000_000
-# Stands for a word that a tokenizer changes.
-_CHANGED = (0, 0, 0, b"", b"", "")
 _ALIGNED = ("digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "pairs binary, times binary")
 
@@ -51,6 +47,29 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def _joined(strings: pa.Array, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each count, that many of the chosen strings put together."""
+    if not len(chosen):
+        return pa.array([b""] * len(counts), pa.large_binary())
+    taken = strings.take(pa.array(chosen))
+    ends = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset:]
+    bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), taken.buffers()[2]])
+
+
+class Words(NamedTuple):
+    """Alignment of distinct words: a number per word, and the pairs of all words in their order."""
+
+    same: np.ndarray  # both tokenizers give the word back; if not, it has no tokens here
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+    shown: pa.Array  # the groups as text, each with its end mark
+
+
 class TokenAligner:
     """Aligned tokens of texts, by a byte-level tokenizer A and a word-piece tokenizer B with byte fallback.
 
@@ -62,98 +81,96 @@ class TokenAligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         byte_of = _byte_of_character()
         vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) if set(token) <= byte_of.keys() else token.encode()
-                        for token, i in vocabulary.items()}
-        self.b_size = self.b.get_piece_size()
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
-        self.known: dict[str, tuple | None] = {}
-        self.ones: dict[int, bytes] = {}
-
-    def _groups(self, word: str, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]] | None:
-        """Tokens of A and B between places where both end; None where one doesn't give the text back."""
-        text = word.encode()
-        bytes_a, bytes_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
-            return None
-        groups, from_a, from_b, at_b, end_a, end_b = [], 0, 0, 0, 0, 0
-        for at_a, token in enumerate(bytes_a, 1):
-            end_a += len(token)
-            while end_b < end_a:
-                end_b += len(bytes_b[at_b])
-                at_b += 1
-            if end_a == end_b:
-                groups.append((a[from_a:at_a], b[from_b:at_b]))
-                from_a, from_b = at_a, at_b
-        return groups
-
-    def _aligned(self, word: str, a: list[int], b: list[int]) -> tuple | None:
-        """Numbers of tokens and groups, pairs with their times, and the groups as text."""
-        groups = self._groups(word, a, b)
-        if groups is None:
-            return None
-        shown = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else f"{','.join(map(str, x))}|{','.join(map(str, y))}"
-                          for x, y in groups])
-        size = self.b_size
-        if len(a) * len(b) <= _SHORT:
-            pairs = [x * size + y for own_a, own_b in groups for x in own_a for y in own_b]
-            if len(set(pairs)) == len(pairs):
-                return len(a), len(b), len(groups), array("q", pairs).tobytes(), self._once(len(pairs)), shown
-        times: Counter[int] = Counter()
-        for own_a, own_b in groups:  # a long group has many links, but no more pairs than the vocabularies allow
-            for (x, times_x), (y, times_y) in product(Counter(own_a).items(), Counter(own_b).items()):
-                times[x * size + y] += times_x * times_y
-        return len(a), len(b), len(groups), array("q", times).tobytes(), array("q", times.values()).tobytes(), shown
-
-    def _once(self, count: int) -> bytes:
-        """The times of pairs that are linked once each, shared by all words."""
-        return self.ones.setdefault(count, array("q", [1] * count).tobytes())
-
-    def _learn(self, words: Iterable[str]) -> None:
-        new = list({word for word in words if word not in self.known})
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            part = new[start:start + _WORDS_AT_ONCE]
-            encoded = self.a.encode_batch_fast(part, add_special_tokens=False)
-            for word, encoding, b in zip(part, encoded, self.b.encode([word[1:] for word in part], num_threads=1)):
-                self.known[word] = self._aligned(word, encoding.ids, b)
+        a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            a_bytes[i] = bytes(byte_of[c] for c in token) if set(token) <= byte_of.keys() else token.encode()
+        self.a_size, self.b_size = len(a_bytes), self.b.get_piece_size()
+        b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                   for i, piece in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
+        self.a_bytes, self.b_bytes = pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary())
+        self.a_lengths, self.b_lengths = np.array([*map(len, a_bytes)]), np.array([*map(len, b_bytes)])
+        # each id as it stands inside a group's half, at the end of the A half and at the end of the group
+        self.shown = pa.array([f"{i}{mark}".encode() for i in range(max(self.a_size, self.b_size)) for mark in ",|;"], pa.large_binary())
+
+    def _encoded(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all words and their number per word, of A and then of B."""
+        parts = [words[start:start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE)]
+        for encode in (lambda part: [e.ids for e in self.a.encode_batch_fast(part, add_special_tokens=False)],
+                       lambda part: self.b.encode([word[1:] for word in part], num_threads=1)):
+            ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for part in map(encode, parts):
+                counts.append(np.fromiter(map(len, part), np.int64, len(part)))
+                ids.append(np.fromiter(chain.from_iterable(part), np.int64, counts[-1].sum()))
+            yield np.concatenate(ids), np.concatenate(counts)
+
+    def align_words(self, words: list[str]) -> Words:
+        """Cut the tokens of each word into groups where tokens of A and B both end."""
+        (a, n_a), (b, n_b) = self._encoded(words)
+        text = pa.array(words, pa.large_string()).cast(pa.large_binary())
+        same = np.asarray(pc.and_(pc.equal(_joined(self.a_bytes, a, n_a), text), pc.equal(_joined(self.b_bytes, b, n_b), text)))
+        a, b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)]
+        n_a, n_b = n_a * same, n_b * same
+
+        # the words that are left have as many bytes in A as in B, so that places in all of them together agree
+        ends_a, ends_b = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        is_end = np.zeros((2, ends_a[-1] + 1 if len(a) else 1), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        size_a, size_b = np.bincount(group_a), np.bincount(group_b)
+        before_a, before_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+        word = np.repeat(np.arange(len(words)), n_a)
+
+        shown = np.empty(len(a) + len(b), np.int64)
+        shown[np.arange(len(a)) + before_b[group_a]] = a * 3 + last_a
+        shown[np.arange(len(b)) + (before_a + size_a)[group_b]] = b * 3 + 2 * last_b
+
+        long = size_a * size_b > _SHORT
+        partners = np.where(long, 0, size_b)[group_a]
+        at = np.repeat(before_b[group_a] - np.cumsum(partners) + partners, partners) + np.arange(partners.sum())
+        owners, pairs = [np.repeat(word, partners)], [np.repeat(a * self.b_size, partners) + b[at]]
+        times = [np.ones(len(at), np.int64)]
+        for group in np.flatnonzero(long):  # many links, but no more pairs than the vocabularies allow
+            start_a, start_b = before_a[group], before_b[group]
+            own_a, times_a = np.unique(a[start_a:start_a + size_a[group]], return_counts=True)
+            own_b, times_b = np.unique(b[start_b:start_b + size_b[group]], return_counts=True)
+            pairs.append(np.add.outer(own_a * self.b_size, own_b).ravel())
+            times.append(np.outer(times_a, times_b).ravel())
+            owners.append(np.full(len(pairs[-1]), word[start_a]))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable") if long.any() else slice(None)
+        return Words(same, n_a, n_b, np.bincount(word[last_a], minlength=len(words)), np.bincount(owner, minlength=len(words)),
+                     np.concatenate(pairs)[order], np.concatenate(times)[order], _joined(self.shown, shown, n_a + n_b))
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Of each text: numbers of A tokens, B tokens and groups, digest of the groups, pairs and their times in it."""
         split = [_WORDS.split(" " + text) if text else [] for text in texts]
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        distinct = dict.fromkeys(chain.from_iterable(split))
-        self._learn(distinct)
-        found = [self.known[word] or _CHANGED for word in distinct]
-        code_of = {word: code for code, word in enumerate(distinct)}
+        code_of = {word: code for code, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        words = self.align_words(list(code_of))
         codes = np.fromiter(map(code_of.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = np.fromiter(map(len, split), np.int64)
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
         text = np.repeat(np.arange(len(texts)), sizes)
-        n_a, n_b, n_groups, pairs, times, groups = zip(*found) if found else ([], [], [], [], [], [])
-        sums = [np.bincount(text, np.array(column, np.float64)[codes], len(texts)).astype(np.int64).tolist()
-                for column in (n_a, n_b, n_groups)]
-        changed = np.bincount(text, (np.array(n_a, np.int64) == 0)[codes], len(texts)) > 0
+        sums = [np.bincount(text, column[codes], len(texts)).astype(np.int64).tolist() for column in (words.n_a, words.n_b, words.n_groups)]
+        changed = np.bincount(text, ~words.same[codes], len(texts)) > 0
 
         # the pairs of all texts, put together and ordered by text and pair
-        held = np.fromiter(map(len, pairs), np.int64) // 8
-        counts = held[codes]
-        at = np.repeat((np.cumsum(held) - held)[codes] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        span = len(self.a_bytes) * self.b_size
-        keys = np.repeat(text, counts) * span + np.frombuffer(b"".join(pairs), np.int64)[at]
+        counts = words.n_pairs[codes]
+        at = np.repeat((np.cumsum(words.n_pairs) - words.n_pairs)[codes] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        span = self.a_size * self.b_size
+        keys = np.repeat(text, counts) * span + words.pairs[at]
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         keys = keys[starts]
-        total = np.add.reduceat(np.frombuffer(b"".join(times), np.int64)[at][order], starts) if len(starts) else keys
+        total = np.add.reduceat(words.times[at][order], starts) if len(starts) else keys
         bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * span)
-        ends = np.cumsum(sizes)
+        shown = _joined(words.shown, codes, sizes)
         for i in range(len(texts)):
             if not sizes[i] or changed[i]:
                 yield 0, 0, 0, "", b"", b""
                 continue
-            shown = ";".join([groups[code] for code in codes[ends[i] - sizes[i]:ends[i]].tolist()])
             own = slice(bounds[i], bounds[i + 1])
-            yield (*(column[i] for column in sums), hashlib.sha256(shown.encode()).hexdigest(),
+            yield (*(column[i] for column in sums), hashlib.sha256(memoryview(shown[i].as_buffer())[:-1]).hexdigest(),
                    (keys[own] - i * span).tobytes(), total[own].tobytes())
 
 
@@ -166,6 +183,7 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         aligner = TokenAligner(a_path, b_path)
         for batch in batches:
             for part, texts in text_slices(batch, "text", _SLICE_BYTES):
