@@ -1,14 +1,17 @@
 """Find secrets in texts: known forms, and tokens that look randomly drawn.
 
-Any long token is held against a model of ordinary words: which character
-follows which in the short words of all texts.  How much likelier random
-characters of its inferred encoding would give the token bounds the chance that
-an ordinary word looks like it.  Benjamini and Hochberg's procedure on these
-chances keeps the false discoveries of each range of lengths below
-``FALSE_SHARE``, so that a single random key is found among many words.  Tokens
-that random characters would hardly give either, such as rows of one letter, are
-passed over: those with uneven use of the alphabet (chi-squared), too few or too
-many runs above and below its middle, or correlated neighbours.
+Every long token goes through a battery of tests for the encoding that its
+characters suggest: even use of the alphabet (chi-squared), the number of runs
+above and below its middle, and the correlation of neighbours.  Three times the
+least of their chances bounds the chance that random characters look as regular.
+
+An ordinary word may pass these, the shorter the easier.  So the chance is
+multiplied by how much likelier random characters give the token than ordinary
+words do, going by which character follows which in the short words of all
+texts.  An ordinary word reaches a product of x with a chance of at most 1 / x.
+Benjamini and Hochberg's procedure on these chances keeps the false discoveries
+of each range of lengths below ``FALSE_SHARE``, so that a single random key is
+found among many words.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def _two_sided(z: float) -> float:
 
 
 def randomness(token: str) -> float:
-    """How well a token agrees with random characters of its encoding: 0 (not at all) to 1."""
+    """The chance that random characters of a token's encoding look as regular as it does, by all tests together."""
     used = set(token)
     places = next(index for alphabet, index in _SETS if used <= alphabet)
     values = np.array([places[char] for char in token])
@@ -141,15 +144,17 @@ def word_model(docs: DataFrame) -> np.ndarray:
 
 
 def surprise(token: str, model: np.ndarray) -> float:
-    """How much likelier random characters give the token than ordinary words do, as a logarithm; 0 if it isn't random.
+    """Logarithm of the evidence that a token is random: the battery's chance times how much likelier than from words it is.
 
     An ordinary word reaches a value of x with a chance of at most exp(-x).
+    Tokens below ``LEAST_RANDOMNESS`` have no evidence at all.
     """
     codes = _CODES[np.frombuffer(token.encode(), np.uint8)]
     used = set(token)
     size = next(len(index) for alphabet, index in _SETS if used <= alphabet)
     gain = -float(model[codes[:-1], codes[1:]].sum()) - (len(codes) - 1) * math.log(size)
-    return gain if gain > 0 and randomness(token) >= LEAST_RANDOMNESS else 0.0
+    chance = randomness(token) if gain > 0 else 0.0
+    return max(0.0, gain + math.log(chance)) if chance >= LEAST_RANDOMNESS else 0.0
 
 
 def _level(token: str, model: np.ndarray) -> int:
