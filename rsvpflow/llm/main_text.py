@@ -5,7 +5,9 @@ block.  A linear-chain conditional random field labels them as main text or
 not, from the tags around them and from their own text, and Viterbi's algorithm
 finds the best labels of a page.  The field is trained on pages whose mark-up
 says where the article is; during training that mark-up often gives way to a
-plain ``div``, so that articles are found on pages without it as well.
+plain ``div``, so that articles are found on pages without it as well, and
+paragraphs in comments, notices and the like are put in between, so that these
+are known on pages that hold them even if no training page does.
 """
 
 from __future__ import annotations
@@ -23,19 +25,22 @@ from rsvpflow.llm.words import text_slices
 
 # Pages that the field is trained on at most.
 TRAINING_PAGES = 300
+# Characters of the longest page that it is trained on.
+LONGEST_TRAINING_PAGE = 200_000
 _FEATURES = 1 << 13
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                   r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+_HAS = {name: re.compile(rf"<{name}\b", re.I) for name in ("article", "main")}
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr br img input".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset({"article", "main", "=main", "=article"})
 _ASIDE = frozenset({"nav", "footer", "aside", "form", "button", "dialog", "menu", "=nav", "=navigation", "=menu", "=footer",
                     "=sidebar", "=ad", "=ads", "=advert", "=banner", "=promo", "=cookie", "=notice", "=comments", "=comment",
-                    "=related", "=share", "=newsletter", "=breadcrumb", "=complementary", "=contentinfo"})
+                    "=disqus", "=related", "=share", "=newsletter", "=breadcrumb", "=complementary", "=contentinfo"})
 
 # Weights of a block's own text before training.
 _TEXT_WEIGHTS = {"always": -1.0, "links 2": -2.0, "links 3": -2.0, "words 4": 2.0, "words 5": 2.0, "words 6": 2.0, "words 7": 2.0}
@@ -47,6 +52,7 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str], float]]:
     stack: list[tuple[str, frozenset[str]]] = []
     parts: list[str] = []
     linked, done = 0, 0
+    content = next((name for name, tag in _HAS.items() if tag.search(page)), None)
 
     def close() -> None:
         nonlocal linked
@@ -82,6 +88,8 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str], float]]:
                 del stack[at:]
         words = " ".join("".join(m) for m in _NAMES.findall(match[4])).lower()
         around = (stack[-1][1] if stack else frozenset()) | {name} | {f"={w}" for w in re.split(r"[^a-z0-9]+", words) if w}
+        if name == "header" and (content not in around if content else all(tag in ("html", "body") for tag, _ in stack)):
+            around |= {"=banner"}  # the head of the site, not of its article
         stack.append((name, around))
     parts.append(page[done:])
     close()
@@ -168,6 +176,19 @@ def _own_names(blocks: list[tuple[str, frozenset[str], float]], labels: list[int
     return frozenset(name for name in shared - others if name.startswith("="))
 
 
+def _with_asides(blocks: list[tuple[str, frozenset[str], float]], labels: list[int], paragraphs: list[str],
+                 random: np.random.Generator) -> tuple[list[tuple[str, frozenset[str], float]], list[int]]:
+    """A page with some paragraphs put in as comments, notices and the like."""
+    blocks, labels = list(blocks), list(labels)
+    for name in random.choice(sorted(_ASIDE), 3, replace=False):
+        at = int(random.integers(len(blocks) + 1))
+        around = blocks[min(at, len(blocks) - 1)][1] | {str(name)} | ({"div", "section"} if random.random() < 0.5 else {"div"})
+        texts = [paragraphs[i] for i in random.integers(len(paragraphs), size=random.integers(1, 4))]
+        blocks[at:at] = [(text, around, 0.0) for text in texts]
+        labels[at:at] = [0] * len(texts)
+    return blocks, labels
+
+
 def train_field(pages: list[str], passes: int = 8, seed: int = 4) -> BlockField:
     """Train on pages whose mark-up names an article; others are passed over.
 
@@ -179,29 +200,45 @@ def train_field(pages: list[str], passes: int = 8, seed: int = 4) -> BlockField:
     for name in _ARTICLE:
         field.weights[_number(name)] = 1.0
     for name in _ASIDE:
-        field.weights[_number(name)] = -3.0
+        field.weights[_number(name)] = -8.0
     for name, weight in _TEXT_WEIGHTS.items():
         field.weights[_number(name)] = weight
     known = [(blocks, labels) for blocks in map(leaf_blocks, pages) if any(labels := marked_labels(blocks))]
+    paragraphs = [block[0] for blocks, labels in known for block, label in zip(blocks, labels) if label]
     for done in range(passes):
         for at in random.permutation(len(known)):
             blocks, labels = known[at]
             article = _ARTICLE | _own_names(blocks, labels)
             hidden = [frozenset(), article, article | _ASIDE][random.choice(3, p=[0.3, 0.45, 0.25])]
+            if not hidden & _ASIDE:
+                blocks, labels = _with_asides(blocks, labels, paragraphs, random)
             field.learn(_encoded(blocks, hidden), labels, 0.1 / (1 + done))
     return field
 
 
+def training_sample(pages: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different pages whose mark-up names an article, chosen by a hash of their text.
+
+    The hashes are chosen first, so that only the chosen pages reach the driver.
+    """
+    marked = pages.where(f"length(html) <= {LONGEST_TRAINING_PAGE} and html rlike '(?i)<(article|main)'") \
+        .select("html", F.xxhash64("html").alias("hash"))
+    chosen = [row.hash for row in marked.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    if not chosen:
+        return []
+    return [row.html for row in marked.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("html").alias("html"))
+            .orderBy("hash").collect()]
+
+
 def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page, its blocks joined by line ends.
 
-    The field is trained on at most ``training_pages`` of the pages.  Null and
-    empty pages, and those without main text, have an empty text.
+    The field is trained on at most ``training_pages`` different pages of up to
+    ``LONGEST_TRAINING_PAGE`` characters; all pages are extracted whole.  Null
+    and empty pages, and those without main text, have an empty text.
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    sample = pages.where("html rlike '(?i)<(article|main)'").orderBy(F.xxhash64("page_id"), "page_id").select("html") \
-        .limit(training_pages)
-    field = train_field([row.html for row in sample.collect()])
+    field = train_field(training_sample(pages, training_pages))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

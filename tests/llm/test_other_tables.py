@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.chat import format_conversations, read_turns, reply_paths, threads
-from rsvpflow.llm.main_text import extract_main_text, train_field
+from rsvpflow.llm.main_text import LONGEST_TRAINING_PAGE, extract_main_text, train_field, training_sample
 from rsvpflow.llm.neighbours import nearest_neighbours
 
 PAGE = ("<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><article><h1>Title &amp; more</h1><p>First  line,"
@@ -37,6 +37,36 @@ def test_main_text_of_pages_without_article_tags():
             assert field.main_text(html) == text
 
 
+def test_site_headers_and_comments_are_no_main_text():
+    # made-up pages; those trained on hold neither
+    rng = np.random.default_rng(5)
+
+    def lines(count):
+        return [" ".join(rng.choice(["sun", "rain", "wind", "snow"], rng.integers(8, 40))).capitalize() + "." for _ in range(count)]
+
+    def shown(texts):
+        return "<p>" + "</p><p>".join(texts) + "</p>"
+
+    field = train_field([f"<nav><a href='/'>Home</a></nav><article>{shown(lines(4))}</article><footer>&copy; us</footer>" for _ in range(100)])
+    for _ in range(20):
+        own, other = lines(4), lines(2)
+        for page in (f"<header>{shown(other)}</header><article>{shown(own)}</article>",
+                     f"<main><header>{shown(other)}</header><article>{shown(own)}</article></main>",
+                     f"<main><article>{shown(own)}</article><section class='comments'>{shown(other)}</section></main>",
+                     f"<article>{shown(own)}<div id='disqus-thread'>{shown(other)}</div></article>",
+                     f"<article><header>{shown(own[:1])}</header>{shown(own[1:])}</article>"):
+            assert field.main_text(page) == "\n".join(own), page
+
+
+def test_training_sample_is_bounded(spark):
+    pages = spark.createDataFrame([(i % 3, f"<article>{i % 40}</article>") for i in range(200)]
+                                  + [(None, "<p>no article"), (1, "<article>" + "x" * LONGEST_TRAINING_PAGE)], "page_id long, html string")
+    every = training_sample(pages, 100)
+    assert sorted(every) == sorted(f"<article>{i}</article>" for i in range(40))
+    assert training_sample(pages, 7) == every[:7]
+    assert training_sample(pages.limit(0), 7) == []
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
