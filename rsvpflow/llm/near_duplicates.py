@@ -16,11 +16,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.components import connected_components
@@ -164,6 +165,10 @@ def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, per
     Order all shingles from rare to common.  If two sets overlap by ``percent``,
     the first ``size - needed + 1`` shingles of each hold a common one, where
     ``needed`` is the overlap that the set needs at least.
+
+    The smaller set of a pair must have enough shingles left from there on to
+    link with a set of its own size.  Documents that share long boilerplate, but
+    too little to link, fail this, so a common shingle does not pair them all.
     """
     placed = _labelled(members, labels)
     apart = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
@@ -180,17 +185,27 @@ def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, per
         (F.col("size") - F.size("common")).alias("own"))
         .select("member", "label", "size", F.col("key.shingle").alias("shingle"),
                 (F.col("size") - F.col("own") - F.col("at")).alias("rest")), "rare-shingles")
-    # within a shingle, pairs are built from the members outside its most frequent component
+    # within a shingle, one member of each pair is outside its most frequent component
     counts = keys.groupBy("shingle", "label").agg(F.count("*").alias("n"))
     main = counts.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
-                                         F.count("*").alias("labels")).where("labels > 1")
-    some = keys.join(main, "shingle").where("label != main").select(
-        "shingle", *[F.col(c).alias(f"{c}_x") for c in ("member", "label", "size", "rest")])
+                                         F.count("*").alias("labels")).where("labels > 1").drop("labels")
+    keys = keys.join(main, "shingle").withColumn("outside", F.expr("label != main")).drop("main")
+    smaller = keys.where(f"{100 + percent} * rest >= {2 * percent} * size").withColumn(
+        "band", F.explode(F.sequence(_size_band(F.col("size"), percent), _size_band(F.col("size") * (100 / percent) + 1, percent)))) \
+        .select("shingle", "band", *[F.col(c).alias(f"{c}_x") for c in ("member", "label", "size", "rest", "outside")])
+    larger = keys.withColumn("band", _size_band(F.col("size"), percent))
+    met = smaller.where("outside_x").join(larger, ["shingle", "band"]) \
+        .unionByName(smaller.where("not outside_x").join(larger.where("outside"), ["shingle", "band"]))
     enough = f"{100 + percent} * least(rest, rest_x) >= {percent} * (size + size_x)"
-    return (some.join(keys, "shingle").where("label != label_x").where(enough)
+    return (met.where("label != label_x and size_x <= size").where(enough)
             .select(F.least("member", "member_x").alias("a"), F.greatest("member", "member_x").alias("b")).distinct())
 
 
+def _size_band(size: Column, percent: int) -> Column:
+    """Number of the band of set sizes; linked sets are in the same or in neighbouring ones."""
+    return F.floor(F.log(size) / max(math.log(100 / percent), 0.01))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by at least ``percent`` %.
 
