@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators.aggregates import first_per_key
-from rsvpflow.operators.flatten import serving_rows
+from rsvpflow.operators.flatten import serving_fields
 from rsvpflow.operators.parse import classify, split_rejects
 from rsvpflow.plans.ingest import parsed_log
 from rsvpflow.plans.serving import (CITY_KEY, EVENT_KEY, EVENT_OF_GROUP_KEY,
@@ -165,15 +165,18 @@ def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
 
 
 def tables_batch(batch: DataFrame, batch_id: int, tables: ServingTables, rejects_path: str | None = None) -> None:
-    """Add one micro-batch of log records to the tables; refused ones go to ``rejects_path``, with the reason."""
+    """Add one micro-batch of log records to the tables; refused ones go to ``rejects_path``, with the reason.
+
+    Only the fields that the tables need stay in memory meanwhile, not the whole documents.
+    """
     if tables.holds(batch_id):
         return
-    records = classify(parsed_log(batch)).persist()
+    records = classify(parsed_log(batch)).select("reason", "tabled", *serving_fields()).persist()
     try:
+        accepted, refused = split_rejects(records, for_tables=True)
         if rejects_path:
-            _, refused = split_rejects(records, for_tables=True)
-            write_batch(refused.select("partition", "offset", "timestamp", "reason"), rejects_path, batch_id)
-        tables.add(first_records(serving_rows(records)), batch_id)
+            write_batch(refused.select("partition", "offset", F.col("ingest_ts").alias("timestamp"), "reason"), rejects_path, batch_id)
+        tables.add(first_records(accepted), batch_id)
     finally:
         records.unpersist()
 

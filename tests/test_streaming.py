@@ -229,3 +229,15 @@ def test_every_version_is_whole_and_keeps_earlier_keys(spark, scratch_dir):
     version, folders = latest_version(spark, tables.root)
     assert version == 5 and len(folders) < 5  # small folders were merged
     assert readers[0][0].count() == len(readers[0][1])  # a reader of the first version still has it
+
+
+@pytest.mark.parametrize("batch_writer", ["tables"])
+def test_a_batch_keeps_only_the_fields_it_writes_in_memory(spark, scratch_dir, monkeypatch, batch_writer):
+    frame = type(edge_log(spark))
+    kept, persist = [], frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    if batch_writer == "archive":
+        stream_archive.archive_batch(edge_log(spark), 0, f"{scratch_dir}/archive", f"{scratch_dir}/rejects")
+    else:
+        tables_batch(edge_log(spark), 0, ServingTables(spark, f"{scratch_dir}/tables", {}), f"{scratch_dir}/rejects")
+    assert len(kept) == 1 and "event_id" in kept[0] and not {"doc", "value"} & set(kept[0])
