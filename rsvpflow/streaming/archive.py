@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.functions.time import utc_date_of_ms
-from rsvpflow.operators.flatten import archive_rows
+from rsvpflow.operators.flatten import ARCHIVE_COLUMNS, archive_fields
 from rsvpflow.operators.parse import classify, split_rejects
 from rsvpflow.streaming.metrics import classified_counts
 from rsvpflow.plans.ingest import parsed_log
@@ -35,20 +35,22 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, rejects_pa
     """Append one micro-batch to the archive and the reject folder.
 
     With ``metrics_path`` the batch's ingest counts are stored too, from the
-    same decoded records.
+    same decoded records.  Of these only the flat columns that are written stay
+    in memory meanwhile: whole documents take several times as much.
     """
-    parsed = classify(parsed_log(batch)).persist()
+    records = classify(parsed_log(batch)).select(
+        "partition", "offset", "timestamp", "corrupt", "reason", "archivable", "tabled", *archive_fields()).persist()
     try:
         if metrics_path:
-            write_batch(classified_counts(parsed), metrics_path, batch_id)
-        rows = archive_rows(parsed).withColumn(
+            write_batch(classified_counts(records), metrics_path, batch_id)
+        accepted, refused = split_rejects(records, for_tables=False)
+        rows = accepted.select("partition", "offset", *ARCHIVE_COLUMNS).withColumn(
             "ingest_date", utc_date_of_ms(F.col("ingest_ms")))
         write_batch(rows, archive_path, batch_id, ["ingest_date"])
-        _, refused = split_rejects(parsed, for_tables=False)
         rejects = refused.select("partition", "offset", "timestamp", "reason")
         write_batch(rejects, rejects_path, batch_id)
     finally:
-        parsed.unpersist()
+        records.unpersist()
 
 
 def start_archive_stream(log_stream: DataFrame, archive_path: str, rejects_path: str,

@@ -231,7 +231,7 @@ def test_every_version_is_whole_and_keeps_earlier_keys(spark, scratch_dir):
     assert readers[0][0].count() == len(readers[0][1])  # a reader of the first version still has it
 
 
-@pytest.mark.parametrize("batch_writer", ["tables"])
+@pytest.mark.parametrize("batch_writer", ["archive", "tables"])
 def test_a_batch_keeps_only_the_fields_it_writes_in_memory(spark, scratch_dir, monkeypatch, batch_writer):
     frame = type(edge_log(spark))
     kept, persist = [], frame.persist
