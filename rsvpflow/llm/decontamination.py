@@ -36,9 +36,10 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-# A capitalised word anywhere, and any word with a capital within a sentence.
-_CAPITALISED = r"(?<![^\x20\x09-\x0D(\"'“‘„«¿¡])\p{Lu}['’]?\p{Lu}?\p{Ll}[\p{L}_'’-]*"
-_NAME = rf"(?:{_CAPITALISED}|(?<=[\p{{Ll}}0-9,;][\x20\x09-\x0D])\p{{Lu}}[\p{{L}}_'’-]*)"
+# A capitalised word anywhere, and any word with a capital within a sentence.  The capital is asked for
+# first: few characters are one, and looking back from every character takes most of the time.
+_CAPITALISED = r"(?=\p{Lu})(?<![^\x20\x09-\x0D(\"'“‘„«¿¡])\p{Lu}['’]?\p{Lu}?\p{Ll}[\p{L}_'’-]*"
+_NAME = rf"(?=\p{{Lu}})(?:{_CAPITALISED}|(?<=[\p{{Ll}}0-9,;][\x20\x09-\x0D])\p{{Lu}}[\p{{L}}_'’-]*)"
 
 
 def _joined(text: Column) -> Column:
