@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ class WordTokenizer:
         belongs to the word in which its characters start."""
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-        first = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+        first = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
         data = np.array(encoding.ids, np.uint32).tobytes()
         cuts = (4 * np.searchsorted(first, starts)).tolist()
         return zip(words, (data[a:b] for a, b in zip(cuts, cuts[1:])))
@@ -56,14 +57,15 @@ class WordTokenizer:
         codes, bounds, dictionary = split_words(texts)
         if not len(codes):
             return np.empty(0, np.uint32), np.zeros(len(bounds), np.int64)
-        words = dictionary.to_pylist()
+        words = dictionary.to_numpy(zero_copy_only=False).tolist()  # many times quicker than to_pylist
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        known = self.known
-        new = [word for word in words if word not in known]
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
         for start in range(0, len(new), _WORDS_AT_ONCE):
-            known.update(self._encoded(new[start:start + _WORDS_AT_ONCE]))
-        ids = [known[word] for word in words]
+            part = new[start:start + _WORDS_AT_ONCE]
+            for i, (word, found) in zip(part, self._encoded([words[i] for i in part])):
+                ids[i] = self.known[word] = found
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         counts = sizes[codes]
