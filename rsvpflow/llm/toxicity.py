@@ -9,6 +9,7 @@ each overlapping the next by half.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -270,17 +271,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXT
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are ignored).
     Without texts of both classes, the model gives every text the same score.
+    One task reads the texts and trains, so that the driver gets the weights alone.
     """
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where("toxic in (0, 1)")
     shares = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
     sample = [labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
               for toxic in (0, 1)]
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(sample[0].union(sample[1])), "doc_id").orderBy("doc_id").select("text", "toxic").collect())
-    found = np.array([row.toxic for row in rows], np.float64)
-    if len(set(found)) < 2:
-        return ToxicityModel(ToxicityModel.fresh().weights, (0.0, 0.0, 0.0 if not len(found) else 6 * found[0] - 3))
-    return train([row.text or "" for row in rows], found, shares[1] / (shares[0] + shares[1]))
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+             .join(F.broadcast(sample[0].union(sample[1])), "doc_id").repartition(1).sortWithinPartitions("doc_id"))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given, found = [], []
+        for batch in batches:
+            given += pc.fill_null(batch.column("text"), "").to_pylist()
+            found += batch.column("toxic").to_pylist()
+        if len(set(found)) < 2:
+            model = ToxicityModel(ToxicityModel.fresh().weights, (0.0, 0.0, 0.0 if not found else 6.0 * found[0] - 3))
+        else:
+            model = train(given, np.array(found, np.float64), shares[1] / (shares[0] + shares[1]))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    models = texts.select("text", "toxic").mapInArrow(fitted, "model binary").collect()  # one row, about 2 MB
+    return pickle.loads(models[0].model) if models else ToxicityModel(ToxicityModel.fresh().weights, (0.0, 0.0, 0.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
