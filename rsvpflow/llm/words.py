@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text handled at a time inside a task; one longer text is handled on its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 # Random numbers for each place in a word and each byte there.
 _BYTES = np.random.default_rng(20240301).integers(0, 2**64, (32, 256), dtype=np.uint64)

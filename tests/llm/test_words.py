@@ -1,7 +1,8 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rsvpflow.llm.words import distinct, word_hashes
+from rsvpflow.llm.words import distinct, text_slices, word_hashes
 
 
 def test_word_hashes_tell_words_apart_wherever_they_stand():
@@ -14,3 +15,11 @@ def test_word_hashes_tell_words_apart_wherever_they_stand():
 
 def test_distinct():
     assert distinct(np.array([3, 1, 3, 2, 1])).tolist() == [1, 2, 3] and len(distinct(np.array([]))) == 0
+
+
+def test_a_batch_of_long_texts_is_handled_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"text": [None, "Ab " * 1000, ""] * 4000})
+    slices = list(text_slices(batch, "text"))
+    assert sum((texts.to_pylist() for _, texts in slices), []) == ["", "Ab " * 1000, ""] * 4000
+    assert all(part.num_rows == len(texts) for part, texts in slices)
+    assert max(pc.sum(pc.binary_length(texts)).as_py() for _, texts in slices) <= 4 << 20
