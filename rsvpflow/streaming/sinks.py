@@ -14,9 +14,9 @@ BATCH_COLUMN = "batch_id"
 FILE_ROWS = 2_000_000
 
 
-def files_for(df: DataFrame) -> int:
+def files_for(df: DataFrame, file_rows: int = FILE_ROWS) -> int:
     """Number of files that suits the rows of ``df``."""
-    return df.count() // FILE_ROWS + 1
+    return df.count() // file_rows + 1
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,

@@ -46,6 +46,8 @@ STORED_SCHEMA = ", ".join(["table string", *[f"{name} {kind}" for name, kind in
 KEY_COLUMNS = {"event_id": "string", "group_id": "bigint", "city": "string", "country": "string"}
 # A folder is merged with the one before it unless that is more than so many times as large.
 MERGE_RATIO = 4
+# Rows that a file of a key-ordered snapshot holds, about; one task reads and sorts them.
+SNAPSHOT_ROWS = 250_000
 
 CITIES = "cities_by_country"
 # name: (key columns, columns of the served table, schema of the served table)
@@ -160,7 +162,7 @@ def write_snapshot(table: DataFrame, key: Sequence[str], path: str,
     as_it_comes = new_run_folder(spark, "unordered")
     table.write.parquet(as_it_comes)
     rows = spark.read.schema(table.schema).parquet(as_it_comes)
-    (rows.repartitionByRange(files or max(least_files, files_for(rows)), *key).sortWithinPartitions(*key)
+    (rows.repartitionByRange(files or max(least_files, files_for(rows, SNAPSHOT_ROWS)), *key).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(path))
 
 

@@ -76,3 +76,12 @@ def test_lookup_command_reads_the_maintained_tables(spark, scratch_dir, capsys):
     assert answer["event_name"] == event.event_name and answer["city"] == event.city
     with pytest.raises(ValueError):
         command_line.main(["lookup", scratch_dir, "cities"])
+
+
+def test_a_large_snapshot_is_sorted_by_several_tasks(spark, scratch_dir):
+    from rsvpflow.streaming.tables import SNAPSHOT_ROWS, write_snapshot
+    table = spark.range(1_000_000).withColumnRenamed("id", "group_id")
+    write_snapshot(table, ["group_id"], f"{scratch_dir}/snapshot")
+    counts = spark.read.parquet(f"{scratch_dir}/snapshot").groupBy("_metadata.file_name").count().collect()
+    assert sum(r["count"] for r in counts) == 1_000_000
+    assert max(r["count"] for r in counts) < 2 * SNAPSHOT_ROWS
